@@ -242,3 +242,199 @@ SELECT i.order_item_id, i.product_id, p.product_id AS product_key, p.categoria
 FROM cur_items i LEFT JOIN dim_products p ON i.product_id = p.product_id
 """
 DIM_DATE_SQL = PRELUDE + "SELECT * FROM dim_date"
+
+# --- reports ---------------------------------------------------------------
+
+_LINES = """
+, lines AS (
+  SELECT f.*, o.canal_venta, o.fecha_pedido, c.pais, c.segmento, c.nombre, c.apellido,
+         d.anio, d.num_mes, d.nombre_dia, d.num_dia_semana, p.categoria, p.nombre_producto
+  FROM fact f
+  LEFT JOIN cur_orders o ON f.order_id = o.order_id
+  LEFT JOIN dim_customers c ON f.customer_key = c.customer_id
+  LEFT JOIN dim_date d ON f.date_key = d.id_tiempo
+  LEFT JOIN dim_products p ON f.product_key = p.product_id)
+"""
+_CANAL = "nullif(lower(regexp_replace(canal_venta, '^\\s+|\\s+$', '', 'g')), '')"
+_REV = "CAST(coalesce(sum(monto_total), 0) AS DECIMAL(20,2))"
+
+SALES_DAILY_SQL = PRELUDE + _LINES + f"""
+SELECT date_key, count(DISTINCT order_id) AS orders, count(*) AS lines,
+       CAST(sum(cantidad) AS BIGINT) AS units, {_REV} AS revenue
+FROM lines GROUP BY date_key"""
+
+SALES_MONTHLY_BY_CATEGORY_SQL = PRELUDE + _LINES + f"""
+SELECT anio, num_mes, categoria, count(*) AS lines, CAST(sum(cantidad) AS BIGINT) AS units,
+       {_REV} AS revenue
+FROM lines WHERE date_key IS NOT NULL GROUP BY anio, num_mes, categoria"""
+
+SALES_BY_CHANNEL_SQL = PRELUDE + _LINES + f"""
+SELECT canal, anio, orders, revenue, CAST(revenue AS DOUBLE) / orders AS avg_order_value FROM (
+  SELECT {_CANAL} AS canal, CAST(year(fecha_pedido) AS INTEGER) AS anio,
+         count(DISTINCT order_id) AS orders, {_REV} AS revenue
+  FROM lines WHERE order_id IS NOT NULL GROUP BY 1, 2)"""
+
+SALES_BY_SEGMENT_COUNTRY_SQL = PRELUDE + _LINES + f"""
+SELECT pais, segmento, count(DISTINCT customer_key) AS customers,
+       count(DISTINCT order_id) AS orders, {_REV} AS revenue
+FROM lines GROUP BY pais, segmento"""
+
+TOP_CUSTOMERS_SQL = PRELUDE + _LINES + f"""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, customer_key) AS INTEGER) AS rank,
+       customer_key, nombre, apellido, orders, revenue
+FROM (SELECT customer_key, any_value(nombre) AS nombre, any_value(apellido) AS apellido,
+             count(DISTINCT order_id) AS orders, {_REV} AS revenue
+      FROM lines WHERE customer_key IS NOT NULL GROUP BY customer_key)
+ORDER BY revenue DESC, customer_key LIMIT 100"""
+
+TOP_PRODUCTS_BY_CATEGORY_SQL = PRELUDE + _LINES + f"""
+SELECT categoria, rank, product_key AS product_id, nombre_producto, revenue, units FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY categoria ORDER BY revenue DESC, product_key)
+                 AS INTEGER) AS rank
+  FROM (SELECT product_key, any_value(categoria) AS categoria,
+               any_value(nombre_producto) AS nombre_producto, {_REV} AS revenue,
+               CAST(sum(cantidad) AS BIGINT) AS units
+        FROM lines WHERE product_key IS NOT NULL GROUP BY product_key))
+WHERE rank <= 10"""
+
+ORDER_TOTAL_RECONCILIATION_SQL = PRELUDE + """
+SELECT o.order_id, o.total_pedido, coalesce(l.n, 0) AS lines,
+       CAST(coalesce(l.s, 0) AS DECIMAL(20,2)) AS lines_total,
+       CAST(o.total_pedido - coalesce(l.s, 0) AS DECIMAL(20,2)) AS difference,
+       abs(o.total_pedido - coalesce(l.s, 0)) <= 0.01 * greatest(coalesce(l.n, 0), 1) AS matches
+FROM cur_orders o
+LEFT JOIN (SELECT order_id, count(*) AS n, sum(monto_total) AS s FROM fact
+           WHERE order_id IS NOT NULL GROUP BY order_id) l ON o.order_id = l.order_id"""
+
+ORPHAN_LINES_REPORT_SQL = PRELUDE + """
+SELECT r.reason, count(f.order_item_id) AS lines,
+       CAST(coalesce(sum(f.monto_total), 0) AS DECIMAL(20,2)) AS revenue
+FROM (VALUES ('unknown_order'), ('unknown_customer'), ('date_outside_calendar'),
+             ('unknown_product')) r(reason)
+LEFT JOIN fact f ON
+  (r.reason = 'unknown_order' AND f.order_id IS NULL) OR
+  (r.reason = 'unknown_customer' AND f.order_id IS NOT NULL AND f.customer_key IS NULL) OR
+  (r.reason = 'date_outside_calendar' AND f.order_id IS NOT NULL AND f.date_key IS NULL) OR
+  (r.reason = 'unknown_product' AND f.product_key IS NULL)
+GROUP BY r.reason"""
+
+ORDERS_WITHOUT_LINES_SQL = PRELUDE + """
+SELECT order_id, customer_id, fecha_pedido, estado_pedido, total_pedido FROM cur_orders o
+WHERE NOT EXISTS (SELECT 1 FROM cur_items i WHERE i.order_id = o.order_id)"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = PRELUDE + """
+SELECT c.customer_id,
+  (SELECT count(*) FROM cur_orders o WHERE o.customer_id = c.customer_id) AS orders,
+  (SELECT min(fecha_pedido) FROM cur_orders o WHERE o.customer_id = c.customer_id) AS first_order,
+  (SELECT max(fecha_pedido) FROM cur_orders o WHERE o.customer_id = c.customer_id) AS last_order,
+  (SELECT count(*) FROM fact f WHERE f.customer_key = c.customer_id) AS lines,
+  (SELECT CAST(coalesce(sum(monto_total), 0) AS DECIMAL(20,2)) FROM fact f
+    WHERE f.customer_key = c.customer_id) AS revenue
+FROM dim_customers c"""
+
+RFM_SCORES_SQL = PRELUDE + """
+, base AS (
+  SELECT o.customer_id, CAST(DATE '2026-12-01' - max(o.fecha_pedido) AS INTEGER) AS recency_days,
+         count(*) AS frequency,
+         (SELECT CAST(coalesce(sum(monto_total), 0) AS DECIMAL(20,2)) FROM fact f
+           WHERE f.customer_key = o.customer_id) AS monetary
+  FROM cur_orders o WHERE o.customer_id IS NOT NULL AND o.fecha_pedido IS NOT NULL
+  GROUP BY o.customer_id)
+SELECT customer_id, recency_days, frequency, monetary,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / count(*) OVER ()) AS INTEGER) AS r_score,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency) - 1) / count(*) OVER ()) AS INTEGER) AS f_score,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary) - 1) / count(*) OVER ()) AS INTEGER) AS m_score
+FROM base"""
+
+_BUYERS = """
+, buyers AS (SELECT * FROM cur_orders WHERE customer_id IS NOT NULL AND fecha_pedido IS NOT NULL)
+"""
+
+COHORT_RETENTION_SQL = PRELUDE + _BUYERS + """
+, m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', fecha_pedido) AS DATE) AS month FROM buyers),
+co AS (SELECT customer_id, min(month) AS cohort_month FROM m GROUP BY customer_id),
+sz AS (SELECT cohort_month, count(*) AS cohort_customers FROM co GROUP BY cohort_month)
+SELECT co.cohort_month,
+       CAST((year(m.month) * 12 + month(m.month)) - (year(co.cohort_month) * 12 + month(co.cohort_month)) AS INTEGER) AS month_offset,
+       any_value(sz.cohort_customers) AS cohort_customers, count(*) AS active_customers,
+       count(*) / any_value(sz.cohort_customers) AS retention
+FROM m JOIN co USING (customer_id) JOIN sz USING (cohort_month)
+GROUP BY 1, 2"""
+
+REPEAT_PURCHASE_RATE_SQL = PRELUDE + _BUYERS + """
+SELECT first_year, count(*) AS customers, count(*) FILTER (WHERE n >= 2) AS repeaters,
+       count(*) FILTER (WHERE n >= 2) / count(*) AS rate
+FROM (SELECT customer_id, CAST(year(min(fecha_pedido)) AS INTEGER) AS first_year, count(*) AS n
+      FROM buyers GROUP BY customer_id) GROUP BY first_year"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = PRELUDE + """
+SELECT lines, count(*) AS orders, avg(CAST(revenue AS DOUBLE)) AS avg_revenue
+FROM (SELECT order_id, count(*) AS lines, sum(monto_total) AS revenue FROM fact
+      WHERE order_id IS NOT NULL GROUP BY order_id) GROUP BY lines"""
+
+DISCOUNT_BAND_SUMMARY_SQL = PRELUDE + """
+SELECT descuento, lines, units, gross_amount, revenue,
+       CASE WHEN gross_amount <> 0 THEN 1.0 - CAST(revenue AS DOUBLE) / CAST(gross_amount AS DOUBLE) END
+         AS effective_discount
+FROM (SELECT descuento, count(*) AS lines, CAST(sum(cantidad) AS BIGINT) AS units,
+             CAST(coalesce(sum(cantidad * precio_unitario), 0) AS DECIMAL(20,2)) AS gross_amount,
+             CAST(coalesce(sum(monto_total), 0) AS DECIMAL(20,2)) AS revenue
+      FROM fact GROUP BY descuento)"""
+
+STOCK_COVERAGE_SQL = PRELUDE + """
+SELECT p.product_id, p.stock_actual, CAST(coalesce(u.units, 0) AS BIGINT) AS units_28d,
+       coalesce(u.units, 0) / 28.0 AS daily_rate,
+       CASE WHEN coalesce(u.units, 0) <> 0 THEN p.stock_actual / (u.units / 28.0) END AS days_of_cover
+FROM dim_products p
+LEFT JOIN (SELECT product_key, sum(cantidad) AS units FROM fact
+           WHERE date_key BETWEEN 20261103 AND 20261130 GROUP BY product_key) u
+  ON p.product_id = u.product_key"""
+
+WEEKDAY_SALES_PROFILE_SQL = PRELUDE + _LINES + f"""
+SELECT num_dia_semana, any_value(nombre_dia) AS nombre_dia, count(*) AS lines, {_REV} AS revenue,
+       count(DISTINCT date_key) AS selling_days,
+       CAST({_REV} AS DOUBLE) / count(DISTINCT date_key) AS avg_daily_revenue
+FROM lines WHERE date_key IS NOT NULL GROUP BY num_dia_semana"""
+
+REVENUE_RUNNING_TOTAL_SQL = PRELUDE + _LINES + f"""
+, mo AS (SELECT anio, num_mes, {_REV} AS revenue FROM lines WHERE date_key IS NOT NULL
+         GROUP BY anio, num_mes)
+SELECT a.anio, a.num_mes, a.revenue,
+       CAST(sum(a.revenue) OVER (ORDER BY a.anio, a.num_mes) AS DECIMAL(20,2)) AS running_total,
+       CASE WHEN p.revenue <> 0 THEN 100.0 * CAST(a.revenue - p.revenue AS DOUBLE) / CAST(p.revenue AS DOUBLE) END
+         AS mom_growth_pct
+FROM mo a LEFT JOIN mo p
+  ON p.anio * 12 + p.num_mes = a.anio * 12 + a.num_mes - 1"""
+
+DAYS_BETWEEN_ORDERS_SQL = PRELUDE + _BUYERS + """
+SELECT customer_id, count(*) AS order_days, avg(CAST(gap AS DOUBLE)) AS avg_gap_days,
+       CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM (SELECT customer_id, fecha_pedido - lag(fecha_pedido) OVER (PARTITION BY customer_id ORDER BY fecha_pedido) AS gap
+      FROM (SELECT DISTINCT customer_id, fecha_pedido FROM buyers))
+GROUP BY customer_id"""
+
+PRODUCT_RANK_BY_MONTH_SQL = PRELUDE + _LINES + f"""
+SELECT * FROM (
+  SELECT anio, num_mes, product_key, revenue,
+         CAST(dense_rank() OVER (PARTITION BY anio, num_mes ORDER BY revenue DESC) AS INTEGER) AS dense_rank
+  FROM (SELECT anio, num_mes, product_key, {_REV} AS revenue FROM lines
+        WHERE date_key IS NOT NULL AND product_key IS NOT NULL GROUP BY 1, 2, 3))
+WHERE dense_rank <= 5"""
+
+CANCELLATION_RATE_BY_CHANNEL_SQL = PRELUDE + f"""
+SELECT {_CANAL} AS canal, CAST(year(fecha_pedido) AS INTEGER) AS anio, count(*) AS orders,
+       count(*) FILTER (WHERE estado_pedido = 'cancelado') AS cancelled,
+       count(*) FILTER (WHERE estado_pedido = 'cancelado') / count(*) AS rate
+FROM cur_orders GROUP BY 1, 2"""
+
+PRODUCT_PAIR_AFFINITY_SQL = PRELUDE + """
+, basket AS (SELECT DISTINCT order_id, product_id FROM cur_items
+             WHERE product_id IS NOT NULL AND order_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS n FROM basket GROUP BY product_id),
+total AS (SELECT count(DISTINCT order_id) AS n_orders FROM basket)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS together,
+       count(*) / any_value(na.n) AS confidence_ab,
+       count(*) * any_value(total.n_orders) / (any_value(na.n) * any_value(nb.n)) AS lift
+FROM basket a JOIN basket b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN n na ON na.product_id = a.product_id JOIN n nb ON nb.product_id = b.product_id, total
+GROUP BY a.product_id, b.product_id HAVING count(*) >= 20"""
