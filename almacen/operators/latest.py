@@ -18,12 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_by_key(df: DataFrame, keys: Sequence[str] | str, sequence: str) -> DataFrame:
+def latest_by_key(df: DataFrame, keys: Sequence[str] | str, sequence: str | None) -> DataFrame:
+    """One row per ``keys``: the greatest ``sequence``, ties broken by the rest.
+
+    With ``sequence=None`` the remaining columns alone decide.
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
     cols = df.columns
     rest = [c for c in cols if c not in keys and c != sequence]
-    winner = F.max(F.struct(F.col(sequence).alias("__seq"), *[F.col(c) for c in rest]))
-    best = df.groupBy(*keys).agg(winner.alias("__w"))
-    return best.select(*[F.col(k) for k in keys],
-                       F.col("__w.__seq").alias(sequence),
+    order = ([F.col(sequence).alias("__seq")] if sequence else []) + [F.col(c) for c in rest]
+    best = df.groupBy(*keys).agg(F.max(F.struct(*order)).alias("__w"))
+    seq = [F.col("__w.__seq").alias(sequence)] if sequence else []
+    return best.select(*[F.col(k) for k in keys], *seq,
                        *[F.col(f"__w.{c}").alias(c) for c in rest]).select(*cols)

@@ -438,3 +438,150 @@ SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS togethe
 FROM basket a JOIN basket b ON a.order_id = b.order_id AND a.product_id < b.product_id
 JOIN n na ON na.product_id = a.product_id JOIN n nb ON nb.product_id = b.product_id, total
 GROUP BY a.product_id, b.product_id HAVING count(*) >= 20"""
+
+# --- raw-feed audits ---------------------------------------------------------
+
+EMAIL_CHECK_SQL = f"""
+SELECT email, count(*) AS raw_rows,
+       coalesce(regexp_matches(email, '{EMAIL_LENIENT}'), false) AS lenient_ok,
+       coalesce(regexp_matches(email, '{EMAIL_STRICT}'), false) AS strict_ok
+FROM landed_customers GROUP BY email"""
+
+KEY_COUNTS_CUSTOMERS_SQL = """
+SELECT customer_id, count(customer_id) AS key_rows, count(customer_id) = 1 AS es_unico
+FROM landed_customers GROUP BY customer_id"""
+
+KEY_COUNTS_PRODUCTS_SQL = """
+SELECT product_id, count(product_id) AS key_rows, count(product_id) = 1 AS es_unico
+FROM landed_products GROUP BY product_id"""
+
+
+def _failures(feed: str, typed: str, cols: list[tuple[str, str]]) -> str:
+    parts = [f"SELECT '{feed}' AS feed, '{n}' AS column_name, CAST(raw_{n} AS VARCHAR) AS value "
+             f"FROM {typed} WHERE list_contains(bad_columns, '{n}')"
+             for n, k in cols if k != "text"]
+    return " UNION ALL ".join(parts)
+
+
+CAST_FAILURES_REPORT_SQL = PRELUDE + f"""
+SELECT feed, column_name, count(*) AS failures, count(DISTINCT value) AS distinct_values,
+       min(value) AS example
+FROM ({_failures('customers', 't_customers', CUSTOMER_COLS)} UNION ALL
+      {_failures('products', 't_products', PRODUCT_COLS)} UNION ALL
+      {_failures('orders', 't_orders', ORDER_COLS)} UNION ALL
+      {_failures('order_items', 't_items', ITEM_COLS)})
+GROUP BY feed, column_name"""
+
+QUARANTINE_REPORT_SQL = PRELUDE + """
+SELECT feed, reason, count(*) AS rejected_rows, count(DISTINCT k) AS distinct_keys FROM (
+  SELECT 'customers' AS feed, unnest(reasons) AS reason, raw_customer_id AS k FROM chk_customers
+  UNION ALL SELECT 'products', unnest(reasons), raw_product_id FROM chk_products
+  UNION ALL SELECT 'orders', unnest(reasons), raw_order_id FROM chk_orders
+  UNION ALL SELECT 'order_items', unnest(reasons), raw_order_item_id FROM chk_items)
+GROUP BY feed, reason"""
+
+CHANNEL_VALUE_PROFILE_SQL = f"""
+SELECT canal_venta, count(*) AS raw_rows, {_CANAL} AS canal,
+       coalesce({_CANAL} IN ('web', 'store', 'app'), false) AS known
+FROM landed_orders GROUP BY canal_venta"""
+
+
+def _profile(feed: str, table: str, cols: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{feed}' AS feed, '{c}' AS column_name, count(*) AS rows, "
+        f"count(*) - count({c}) AS nulls, count(DISTINCT CAST({c} AS VARCHAR)) AS distinct_values, "
+        f"CAST(max(length(CASE WHEN typeof({c}) LIKE 'TIMESTAMP%' "
+        f"THEN strftime(CAST({c} AS TIMESTAMPTZ), '%Y-%m-%d %H:%M:%S') "
+        f"ELSE CAST({c} AS VARCHAR) END)) AS INTEGER) AS max_chars FROM {table}"
+        for c in cols)
+
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join([
+    _profile("customers", "landed_customers",
+             C_COLS + ["telefono", "source_file", "landed_at"]),
+    _profile("products", "landed_products", P_COLS + ["source_file", "landed_at"]),
+    _profile("orders", "landed_orders", [n for n, _ in ORDER_COLS] + ["cupon", "source_file",
+                                                                       "landed_at"]),
+    _profile("order_items", "landed_order_items", I_COLS + ["source_file", "landed_at"]),
+])
+
+_ITEM_BUSINESS = ", ".join(I_COLS)
+
+LANDED_FILE_SUMMARY_SQL = f"""
+SELECT source_file, min(landed_at) AS landed_at, count(*) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT {_ITEM_BUSINESS} FROM landed_order_items x
+                              WHERE x.source_file = t.source_file)) AS distinct_rows,
+       count(*) FILTER (WHERE order_item_id IS NULL) AS null_keys,
+       count(DISTINCT order_item_id) AS distinct_keys,
+       min({_ts('audit_timestamp')}) AS min_audit, max({_ts('audit_timestamp')}) AS max_audit,
+       starts_with(split_part(source_file, '/', -1), 'resend_') AS is_resend
+FROM landed_order_items t GROUP BY source_file"""
+
+DUPLICATE_LANDED_ROWS_SQL = f"""
+SELECT {_ITEM_BUSINESS}, count(*) AS copies, count(DISTINCT source_file) AS files,
+       min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM landed_order_items GROUP BY ALL HAVING count(*) >= 2"""
+
+INCREMENTAL_SCAN_SQL = """
+SELECT * FROM landed_orders WHERE landed_at > TIMESTAMPTZ '2025-01-01 00:00:00+00'"""
+
+LATE_VERSION_REPORT_SQL = PRELUDE + """
+, r AS (SELECT order_id, audit_timestamp, landed_at, source_file FROM t_orders
+        WHERE order_id IS NOT NULL AND audit_timestamp IS NOT NULL)
+SELECT order_id, audit_timestamp, landed_at, source_file, newest_seen,
+       (epoch_us(newest_seen) - epoch_us(audit_timestamp)) / 3.6e9 AS lag_hours
+FROM (
+  SELECT r.order_id, r.audit_timestamp, r.landed_at, r.source_file,
+         (SELECT max(x.audit_timestamp) FROM r x
+           WHERE x.order_id = r.order_id AND x.landed_at < r.landed_at) AS newest_seen
+  FROM r)
+WHERE newest_seen > audit_timestamp"""
+
+ORDERS_AS_OF_SQL = PRELUDE.replace(
+    "FROM landed_orders", "FROM landed_orders WHERE landed_at <= TIMESTAMPTZ '2025-06-30 23:59:59+00'"
+) + "SELECT * FROM cur_orders"
+
+# --- histories ---------------------------------------------------------------
+
+
+def _versions(src: str, key: str, cols: list[str]) -> str:
+    rest = [c for c in cols if c not in (key, "audit_timestamp")]
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in rest)
+    return (f"SELECT {', '.join(cols)} FROM {src} WHERE audit_timestamp IS NOT NULL "
+            f"QUALIFY row_number() OVER (PARTITION BY {key}, audit_timestamp ORDER BY {order}) = 1")
+
+
+_ATTRS = ["nombre", "apellido", "email", "ciudad", "pais", "fecha_registro", "segmento"]
+
+CUSTOMER_HISTORY_SCD2_SQL = PRELUDE + f"""
+, v AS ({_versions('(SELECT * FROM chk_customers WHERE len(reasons) = 0)', 'customer_id', C_COLS)}),
+marked AS (
+  SELECT *, lag(struct_pack({', '.join(_ATTRS)})) OVER (PARTITION BY customer_id ORDER BY audit_timestamp)
+            AS prev
+  FROM v),
+opens AS (SELECT * FROM marked
+          WHERE prev IS NULL OR prev IS DISTINCT FROM struct_pack({', '.join(_ATTRS)}))
+SELECT customer_id, {', '.join(_ATTRS)}, audit_timestamp AS valid_from,
+       lead(audit_timestamp) OVER (PARTITION BY customer_id ORDER BY audit_timestamp) AS valid_to,
+       valid_to IS NULL AS is_current
+FROM opens"""
+
+PRODUCT_PRICE_HISTORY_SQL = PRELUDE + f"""
+, v AS ({_versions('(SELECT * FROM chk_products WHERE len(reasons) = 0)', 'product_id', P_COLS)}),
+m AS (SELECT product_id, audit_timestamp AS changed_at, precio_unitario,
+             lag(precio_unitario) OVER (PARTITION BY product_id ORDER BY audit_timestamp) AS previous_price,
+             row_number() OVER (PARTITION BY product_id ORDER BY audit_timestamp) AS rn
+      FROM v)
+SELECT product_id, changed_at, precio_unitario, previous_price,
+       100.0 * CAST(precio_unitario - previous_price AS DOUBLE) / CAST(previous_price AS DOUBLE) AS change_pct
+FROM m WHERE rn = 1 OR precio_unitario IS DISTINCT FROM previous_price"""
+
+ORDER_STATUS_TRANSITIONS_SQL = PRELUDE + f"""
+, v AS ({_versions('(SELECT * FROM chk_orders WHERE len(reasons) = 0)', 'order_id', O_COLS)}),
+s AS (SELECT order_id, lag(estado_pedido) OVER w AS from_status, estado_pedido AS to_status,
+             lag(audit_timestamp) OVER w AS prev_ts, audit_timestamp
+      FROM v WINDOW w AS (PARTITION BY order_id ORDER BY audit_timestamp))
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT order_id) AS orders,
+       avg((epoch_us(audit_timestamp) - epoch_us(prev_ts)) / 3.6e9) AS avg_hours
+FROM s WHERE prev_ts IS NOT NULL AND from_status IS DISTINCT FROM to_status
+GROUP BY from_status, to_status"""
