@@ -39,14 +39,16 @@ def build_session(master: str | None = None, app_name: str = "almacen",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and stored tables."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder for checkpoints and stored tables.
+
+    ``spark.checkpoint.dir`` when set, else the session's table warehouse
+    (``spark.sql.warehouse.dir``), which a cluster also shares.
+    """
+    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "the driver and all executors")
+        path = spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
 
 

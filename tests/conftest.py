@@ -20,9 +20,7 @@ def spark():
     from almacen.session import build_session
     scratch = tempfile.mkdtemp(prefix="almacen-tests-")
     session = build_session("local[8]", app_name="almacen-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "8g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
+                            extra={"spark.driver.memory": "8g", "spark.checkpoint.dir": scratch})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
