@@ -161,3 +161,12 @@ DIM_CUSTOMER_RULES = (
 # The calendar the published date dimension covers.
 CALENDAR_START = "2020-01-01"
 CALENDAR_END = "2030-12-31"
+
+# Field types of the JSON landing files (ids and quantities are numbers,
+# everything else is text); CSV files are all text, named by their header.
+LANDING_JSON_SCHEMAS = {
+    "orders": "order_id bigint, customer_id bigint, fecha_pedido string, canal_venta string, "
+              "estado_pedido string, total_pedido string, audit_timestamp string, cupon string",
+    "order_items": "order_item_id bigint, order_id bigint, product_id bigint, cantidad bigint, "
+                   "precio_unitario string, descuento string, audit_timestamp string",
+}
