@@ -46,13 +46,14 @@ def _ts(c: str) -> str:
             f"THEN TRY_CAST({core} AS TIMESTAMP) END")
 
 
-def _typed(table: str, cols: list[tuple[str, str]], extra: str = "") -> str:
+def _typed(table: str, cols: list[tuple[str, str]], extra: str = "",
+           passthrough: tuple[str, ...] = ()) -> str:
     conv = {"id": _int_id, "int": _int_text, "dec": _dec, "date": _date, "ts": _ts,
             "text": lambda c: c}
     sel = [f"{conv[k](n)} AS {n}" for n, k in cols]
     bad = [f"CASE WHEN {n} IS NOT NULL AND ({conv[k](n)}) IS NULL THEN '{n}' END"
            for n, k in cols if k != "text"]
-    raw = [f"{n} AS raw_{n}" for n, _ in cols]
+    raw = [f"{n} AS raw_{n}" for n, _ in cols] + [f"{n} AS raw_{n}" for n in passthrough]
     return (f"SELECT {', '.join(sel)}{extra}, "
             f"list_filter([{', '.join(bad)}], lambda x: x IS NOT NULL) AS bad_columns, "
             f"{', '.join(raw)}, source_file, landed_at FROM {table}")
@@ -137,7 +138,7 @@ ORDER_DATE_KEY = (", CAST(strftime(" + _date("fecha_pedido") + ", '%Y%m%d') AS I
 
 PRELUDE = f"""
 WITH
-t_customers AS ({_typed('landed_customers', CUSTOMER_COLS)}),
+t_customers AS ({_typed('landed_customers', CUSTOMER_COLS, passthrough=('telefono',))}),
 t_products AS ({_typed('landed_products', PRODUCT_COLS)}),
 t_orders AS ({_typed('landed_orders', ORDER_COLS, ORDER_DATE_KEY)}),
 t_items AS ({_typed('landed_order_items', ITEM_COLS)}),
@@ -585,3 +586,28 @@ SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT order_id)
        avg((epoch_us(audit_timestamp) - epoch_us(prev_ts)) / 3.6e9) AS avg_hours
 FROM s WHERE prev_ts IS NOT NULL AND from_status IS DISTINCT FROM to_status
 GROUP BY from_status, to_status"""
+
+STREAM_ORDER_STATUS_BY_DAY_SQL = PRELUDE + """
+, ev AS (SELECT audit_timestamp AS event_time, estado_pedido, landed_at FROM t_orders
+         WHERE order_id IS NOT NULL AND audit_timestamp IS NOT NULL),
+pl AS (SELECT landed_at, max(event_time) AS mx FROM ev GROUP BY landed_at),
+wm AS (SELECT landed_at, max(mx) OVER (ORDER BY landed_at ROWS BETWEEN UNBOUNDED PRECEDING
+                                        AND 1 PRECEDING) - INTERVAL 2 DAY AS wm FROM pl)
+SELECT CAST(event_time AS DATE) AS event_day, estado_pedido, count(*) AS versions
+FROM ev JOIN wm USING (landed_at)
+WHERE wm IS NULL OR CAST(CAST(event_time AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) > wm
+GROUP BY 1, 2"""
+
+CUSTOMER_IDENTITY_CLUSTERS_SQL = PRELUDE.replace("WITH\n", "WITH RECURSIVE\n", 1) + """
+, acc AS (SELECT customer_id, email, raw_telefono FROM chk_customers WHERE len(reasons) = 0),
+links AS (
+  SELECT DISTINCT customer_id, 'e:' || nullif(lower(regexp_replace(email, '^\s+|\s+$', '', 'g')), '') AS l
+  FROM acc
+  UNION
+  SELECT DISTINCT customer_id, 't:' || nullif(raw_telefono, '') FROM acc),
+pairs AS (SELECT DISTINCT a.customer_id AS x, b.customer_id AS y FROM links a JOIN links b USING (l)
+          WHERE a.l IS NOT NULL),
+reach(x, y) AS (SELECT x, y FROM pairs UNION SELECT r.x, p.y FROM reach r JOIN pairs p ON r.y = p.x),
+comp AS (SELECT x AS customer_id, min(y) AS cluster_id FROM reach GROUP BY x)
+SELECT customer_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp
+QUALIFY cluster_size >= 2"""
