@@ -83,11 +83,16 @@ def publish_dimensions(layers: Layers, calendar: tuple[str, str] | None = None)
 
 
 class StoredStar(Star):
-    """A :class:`Star` whose curated tables and dimensions are the stored ones."""
+    """A :class:`Star` whose curated tables and dimensions are the stored ones.
 
-    def __init__(self, layers: Layers):
+    ``only_lines`` (a frame of ``order_item_id``) restricts the fact to those
+    lines, for incremental updates.
+    """
+
+    def __init__(self, layers: Layers, only_lines: DataFrame | None = None):
         self.spark = layers.spark
         self.layers = layers
+        self.only_lines = only_lines
         from almacen.plans.model import CALENDAR_END, CALENDAR_START
         self.calendar = (CALENDAR_START, CALENDAR_END)
 
@@ -105,7 +110,10 @@ class StoredStar(Star):
 
     @property
     def order_items(self):
-        return self.layers.silver.read("order_items")
+        items = self.layers.silver.read("order_items")
+        if self.only_lines is not None:
+            items = items.join(self.only_lines, "order_item_id", "left_semi")
+        return items
 
     @property
     def dim_customers(self):

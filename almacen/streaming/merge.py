@@ -50,6 +50,9 @@ def merge_batch(feed: Feed, batch: DataFrame, store: TableStore, name: str,
                 rejected = curated.quarantine(feed, batch)
                 quarantine.append_folder(rejected, f"{name}_quarantine", f"batch_id={batch_id}")
             accepted = curated.accepted(feed, batch)
+        # The keys this batch touched: a change log for incremental consumers.
+        store.append_folder(accepted.select(feed.key).where(F.col(feed.key).isNotNull()).distinct(),
+                            f"{name}_changes", f"batch_id={batch_id}")
         if store.exists(name):
             current = store.read(name).select(*curated.stored_columns(feed))
             accepted = current.unionByName(accepted)
