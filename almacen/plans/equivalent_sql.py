@@ -601,7 +601,7 @@ GROUP BY 1, 2"""
 CUSTOMER_IDENTITY_CLUSTERS_SQL = PRELUDE.replace("WITH\n", "WITH RECURSIVE\n", 1) + """
 , acc AS (SELECT customer_id, email, raw_telefono FROM chk_customers WHERE len(reasons) = 0),
 links AS (
-  SELECT DISTINCT customer_id, 'e:' || nullif(lower(regexp_replace(email, '^\s+|\s+$', '', 'g')), '') AS l
+  SELECT DISTINCT customer_id, 'e:' || nullif(lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')), '') AS l
   FROM acc
   UNION
   SELECT DISTINCT customer_id, 't:' || nullif(raw_telefono, '') FROM acc),

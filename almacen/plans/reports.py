@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from almacen.functions.text import normalize_channel
 from almacen.operators.ranking import global_rank
 from almacen.plans.star import Star
+from almacen.session import ensure_checkpoint_dir
 
 REVENUE = "decimal(20,2)"
 
@@ -162,6 +163,10 @@ def rfm_scores(spark: SparkSession, source: str, reference_date: str = "2026-12-
         F.col("customer_key").alias("customer_id")).agg(F.sum("monto_total").alias("m"))
     base = rf.join(money, "customer_id", "left").withColumn(
         "monetary", F.coalesce("m", F.lit(0)).cast(REVENUE)).drop("m")
+    # One row per customer, read by three rankings: materialise it once in
+    # the shared checkpoint folder instead of recomputing the star each time.
+    ensure_checkpoint_dir(spark)
+    base = base.checkpoint()
     n = base.select(F.count(F.lit(1))).scalar()
     ranked = global_rank(base, F.col("recency_days"), ascending=False, name="r_rank")
     ranked = global_rank(ranked, F.col("frequency"), name="f_rank")
