@@ -30,9 +30,12 @@ INT_MIN = -(2 ** 31)
 INT_MAX = 2 ** 31 - 1
 
 
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_space(c: Column) -> Column:
-    """Remove white space around a text value."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove white space (space, tab, line breaks, form feed) around a text value."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def _is_text(dtype: T.DataType) -> bool:
@@ -77,7 +80,7 @@ def to_utc_timestamp_text(c: Column, dtype: T.DataType) -> Column:
     """
     if not _is_text(dtype):
         return c.try_cast("timestamp")
-    core = F.regexp_replace(F.regexp_replace(strip_space(c), "T", " "), "Z$", "")
+    core = F.substring(F.translate(strip_space(c), "T", " "), 1, 19)
     return F.when(c.rlike(TIMESTAMP_TEXT), F.concat(core, F.lit("Z")).try_cast("timestamp"))
 
 

@@ -45,7 +45,11 @@ def checked(feed: Feed, raw: DataFrame, curation_rules: bool = True) -> DataFram
     t = typed(feed, src, keep=tuple(RAW_PREFIX + c for c in raw_cols))
     rules = list(feed.rules) + (list(feed.extra_rules) if curation_rules else [])
     conv = F.transform(F.col("bad_columns"), lambda x: F.concat(F.lit("conversion:"), x))
-    return t.withColumn("reasons", F.concat(failed_rules(rules), conv))
+    out = t.withColumn("reasons", F.concat(failed_rules(rules), conv))
+    # Evaluate the conversions once: a filter on ``reasons`` cannot be pushed
+    # below a generator, so it reads the computed values instead of
+    # re-evaluating every conversion inside the filter.
+    return out.select(F.inline(F.array(F.struct(*[F.col(c) for c in out.columns]))))
 
 
 def accepted(feed: Feed, raw: DataFrame) -> DataFrame:

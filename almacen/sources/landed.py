@@ -8,8 +8,17 @@ LANDED_TABLES = ("landed_customers", "landed_products", "landed_orders", "landed
 
 
 def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The raw table ``table`` stored as Parquet under ``folder``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
+    """The raw table ``table`` stored as Parquet under ``folder``.
+
+    Typing raw text is CPU-bound.  A table stored in fewer splits than the
+    cluster has cores is spread over all cores first; a large table already
+    has more splits than cores and is read as is.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 class Landed:
