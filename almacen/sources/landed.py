@@ -22,13 +22,17 @@ def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 class Landed:
-    """The four raw feeds under one folder, read lazily."""
+    """The four raw feeds under one folder, read lazily (or given as frames)."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None,
+                 frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
+        self.frames = frames or {}
 
     def table(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
         return read_landed(self.spark, self.folder, name)
 
     @property
