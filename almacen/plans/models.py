@@ -69,15 +69,21 @@ def premium_segment_classifier(spark: SparkSession, source: str) -> DataFrame:
     star = Star(spark, source)
     feats = customer_features(star)
     base = (star.dim_customers.select("customer_id", "segmento")
-            .join(feats, "customer_id", "left").fillna(0.0, FEATURES)
-            .withColumn("label", (F.col("segmento") == "Premium").cast("double"))
+            .join(feats, "customer_id", "left").fillna(0.0, FEATURES))
+    return train_and_score_premium(base, FEATURES)
+
+
+def train_and_score_premium(base: DataFrame, features: list[str]) -> DataFrame:
+    """Fit a class-balanced logistic regression on the training fold of
+    ``base`` (customer_id, segmento, features) and score every row."""
+    base = (base.withColumn("label", (F.col("segmento") == "Premium").cast("double"))
             .withColumn("split", F.when(_holdout("customer_id"), "test").otherwise("train")))
     # Balance the classes: Premium customers are the minority.
     share = base.where(F.col("split") == "train").select(F.avg("label")).scalar()
     base = base.withColumn("weight", F.when(F.col("label") == 1.0, 0.5 / share)
                            .otherwise(0.5 / (F.lit(1.0) - share)))
     pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
+        VectorAssembler(inputCols=features, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                            maxIter=50, regParam=0.01),
