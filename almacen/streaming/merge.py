@@ -36,20 +36,28 @@ SILVER_PROPERTIES = {"quality": "silver"}
 def merge_batch(feed: Feed, batch: DataFrame, store: TableStore, name: str,
                 mode: str = "quarantine", quarantine: TableStore | None = None,
                 batch_id: int = 0) -> None:
-    """Check, route and merge one batch of raw rows into ``store.name``."""
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    """Check, route and merge one batch of raw rows into ``store.name``.
+
+    The batch is typed and checked once and kept (memory, then disk) while
+    the rule counts, the quarantine, the change log and the merge read it.
+    """
+    if mode == "fail":
+        rows = curated.typed(feed, batch)
+    else:
+        rows = curated.checked(feed, batch)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if mode == "fail":
-            typed = curated.typed(feed, batch)
             conversions = {f"conversion:{f.name}": F.array_contains("bad_columns", f.name)
                            for f in feed.fields}
-            enforce(typed, feed.rules, f"{store.schema}.{name}", extra=conversions)
-            accepted = typed.select(*curated.stored_columns(feed))
+            enforce(rows, feed.rules, f"{store.schema}.{name}", extra=conversions)
+            accepted = rows.select(*curated.stored_columns(feed))
         else:
             if quarantine is not None:
-                rejected = curated.quarantine(feed, batch)
+                rejected = rows.where(F.size("reasons") > 0).select(
+                    *[F.col(curated.RAW_PREFIX + c).alias(c) for c in batch.columns], "reasons")
                 quarantine.append_folder(rejected, f"{name}_quarantine", f"batch_id={batch_id}")
-            accepted = curated.accepted(feed, batch)
+            accepted = rows.where(F.size("reasons") == 0).select(*curated.stored_columns(feed))
         # The keys this batch touched: a change log for incremental consumers.
         store.append_folder(accepted.select(feed.key).where(F.col(feed.key).isNotNull()).distinct(),
                             f"{name}_changes", f"batch_id={batch_id}")
@@ -59,7 +67,7 @@ def merge_batch(feed: Feed, batch: DataFrame, store: TableStore, name: str,
         merged = latest_by_key(accepted, feed.key, "audit_timestamp")
         store.publish(merged, name, comment=feed.comment, properties=SILVER_PROPERTIES)
     finally:
-        batch.unpersist()
+        rows.unpersist()
 
 
 def merge_stream(spark: SparkSession, stream: DataFrame, feed: Feed, store: TableStore,
