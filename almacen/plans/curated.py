@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almacen.functions.casts import date_key
-from almacen.operators.conform import conform
+from almacen.operators.conform import conform, spread
 from almacen.operators.latest import latest_by_key
 from almacen.operators.quality import failed_rules, violation_counts
 from almacen.plans.model import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
@@ -21,7 +21,7 @@ LANDING_COLUMNS = ("source_file", "landed_at")
 
 def typed(feed: Feed, raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every raw row in the feed's fixed schema plus ``bad_columns``."""
-    out = conform(raw, feed.fields, keep=keep)
+    out = conform(spread(raw), feed.fields, keep=keep)
     if feed is ORDERS:
         cols = feed.columns
         out = out.select(*cols, date_key(F.col("fecha_pedido")).alias("id_tiempo"),
