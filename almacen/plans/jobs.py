@@ -8,13 +8,11 @@ folder under the session's shared folder for every run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from almacen.operators.keys import non_unique_rows
 from almacen.operators.quality import RuleViolation
-from almacen.plans import curated
-from almacen.plans.model import (CUSTOMERS, DIM_PRODUCT_RULES, FACT_RULES, FEEDS, ORDER_ITEMS,
-                                 ORDERS, PRODUCTS, Feed)
+from almacen.plans.model import (CALENDAR_END, CALENDAR_START, CUSTOMERS, DIM_PRODUCT_RULES,
+                                 FACT_RULES, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed)
 from almacen.plans.star import (Star, dim_customers_of, dim_date, dim_products_of)
 from almacen.session import run_dir
 from almacen.sources.landed import read_landed
@@ -93,7 +91,6 @@ class StoredStar(Star):
         self.spark = layers.spark
         self.layers = layers
         self.only_lines = only_lines
-        from almacen.plans.model import CALENDAR_END, CALENDAR_START
         self.calendar = (CALENDAR_START, CALENDAR_END)
 
     @property
