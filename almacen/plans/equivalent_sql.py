@@ -611,3 +611,11 @@ reach(x, y) AS (SELECT x, y FROM pairs UNION SELECT r.x, p.y FROM reach r JOIN p
 comp AS (SELECT x AS customer_id, min(y) AS cluster_id FROM reach GROUP BY x)
 SELECT customer_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp
 QUALIFY cluster_size >= 2"""
+
+APPROX_DISTINCT_CUSTOMERS_DAILY_SQL = PRELUDE + """
+SELECT fecha_pedido, count(DISTINCT customer_id) AS distinct_customers
+FROM cur_orders WHERE fecha_pedido IS NOT NULL GROUP BY fecha_pedido"""
+
+APPROX_TOP_PRODUCTS_SQL = PRELUDE + """
+SELECT product_key, count(*) AS lines_estimate FROM fact WHERE product_key IS NOT NULL
+GROUP BY product_key HAVING count(*) >= 0.01 * (SELECT count(*) FROM fact)"""

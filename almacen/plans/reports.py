@@ -321,12 +321,24 @@ def cancellation_rate_by_channel(spark: SparkSession, source: str) -> DataFrame:
     return out.withColumn("rate", F.col("cancelled") / F.col("orders"))
 
 
-def approx_distinct_customers_daily(spark: SparkSession, source: str,
-                                    rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per order day (HyperLogLog++ sketches)."""
-    orders = Star(spark, source).orders.where(F.col("fecha_pedido").isNotNull())
-    return orders.groupBy("fecha_pedido").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("distinct_customers"))
+def approx_distinct_customers_daily(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct buyers per order day, counted exactly.
+
+    HyperLogLog++ sketches missed the 10% bound on days with a handful of
+    buyers (two buyers sharing a register), and at one row per day a sketch
+    (16 KB of registers per day and partition at 1% error) ships more than
+    the day-buyer pairs it summarises.  The exact count is two aggregates:
+    day-buyer pairs are de-duplicated on each executor before the shuffle,
+    then counted per day.
+    """
+    dated = Star(spark, source).orders.where(F.col("fecha_pedido").isNotNull())
+    pairs = (dated.where(F.col("customer_id").isNotNull())
+             .select("fecha_pedido", "customer_id").distinct())
+    days = dated.select("fecha_pedido").distinct()
+    counts = pairs.groupBy("fecha_pedido").agg(F.count(F.lit(1)).alias("distinct_customers"))
+    return days.join(counts, "fecha_pedido", "left").select(
+        "fecha_pedido", F.coalesce("distinct_customers", F.lit(0)).cast("bigint")
+        .alias("distinct_customers"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: str,
