@@ -31,3 +31,21 @@ def latest_by_key(df: DataFrame, keys: Sequence[str] | str, sequence: str | None
     seq = [F.col("__w.__seq").alias(sequence)] if sequence else []
     return best.select(*[F.col(k) for k in keys], *seq,
                        *[F.col(f"__w.{c}").alias(c) for c in rest]).select(*cols)
+
+
+def merge_latest(current: DataFrame, changes: DataFrame, keys: Sequence[str] | str,
+                 sequence: str | None) -> DataFrame:
+    """``latest_by_key(current ∪ changes)`` without re-aggregating untouched keys.
+
+    The changes are reduced to one row per key first; stored rows whose key
+    the changes do not touch pass through an anti join unchanged, and only
+    touched keys are re-aggregated.  The changes' key set is usually small,
+    so adaptive execution broadcasts it and the stored table is read once,
+    without being shuffled; a large change set falls back to shuffle joins.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    fresh = latest_by_key(changes, keys, sequence)
+    touched = fresh.select(*keys)
+    untouched = current.join(touched, keys, "left_anti")
+    contested = current.join(touched, keys, "left_semi").unionByName(fresh)
+    return untouched.unionByName(latest_by_key(contested, keys, sequence))

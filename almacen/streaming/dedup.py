@@ -34,9 +34,14 @@ def dedup_batch(spark: SparkSession, batch: DataFrame, target: str, batch_id: in
     earlier = [d for d in done if int(d.split("=", 1)[1]) < batch_id]
     if earlier:
         seen = spark.read.schema(fresh.schema).parquet(*[f"{target}/{d}" for d in earlier])
-        cond = reduce(lambda a, b: a & b,
-                      [fresh[k].eqNullSafe(seen[k]) for k in keys])
-        fresh = fresh.join(seen.select(*keys), cond, "left_anti")
+        # Find the batch's records among those already stored: the batch is
+        # the small side (broadcast by adaptive execution), so the stored
+        # records are scanned once without a shuffle.
+        batch_keys = fresh.select(*keys)
+        cond = reduce(lambda a, b: a & b, [seen[k].eqNullSafe(batch_keys[k]) for k in keys])
+        known = seen.select(*keys).join(batch_keys, cond, "left_semi")
+        back = reduce(lambda a, b: a & b, [fresh[k].eqNullSafe(known[k]) for k in keys])
+        fresh = fresh.join(known, back, "left_anti")
     fresh.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
 

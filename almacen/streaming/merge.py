@@ -15,7 +15,9 @@ to ``foreachBatch``, which
 
 The merge is idempotent (taking a maximum twice changes nothing), so a batch
 replayed after a crash between the write and the checkpoint commit gives
-the same table.  Each batch rewrites the table; see the notes on scale.
+the same table.  Only keys the batch touches are re-aggregated; the rest of
+the stored table passes through an anti join against the batch's keys and is
+rewritten into the new version without being shuffled.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almacen.operators.latest import latest_by_key
+from almacen.operators.latest import latest_by_key, merge_latest
 from almacen.operators.quality import enforce
 from almacen.plans import curated
 from almacen.plans.model import Feed
@@ -63,8 +65,9 @@ def merge_batch(feed: Feed, batch: DataFrame, store: TableStore, name: str,
                             f"{name}_changes", f"batch_id={batch_id}")
         if store.exists(name):
             current = store.read(name).select(*curated.stored_columns(feed))
-            accepted = current.unionByName(accepted)
-        merged = latest_by_key(accepted, feed.key, "audit_timestamp")
+            merged = merge_latest(current, accepted, feed.key, "audit_timestamp")
+        else:
+            merged = latest_by_key(accepted, feed.key, "audit_timestamp")
         store.publish(merged, name, comment=feed.comment, properties=SILVER_PROPERTIES)
     finally:
         rows.unpersist()

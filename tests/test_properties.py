@@ -11,7 +11,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from almacen.operators.latest import latest_by_key
+from almacen.operators.latest import latest_by_key, merge_latest
 from almacen.plans.star import Star
 from tests.conftest import data_dir
 
@@ -41,7 +41,8 @@ def test_merge_is_independent_of_batching_order_and_replay(spark, versions, rnd)
     batches += [rnd.choice(batches)]  # a replayed batch
     stored = []
     for batch in batches:
-        merged = latest_by_key(spark.createDataFrame(stored + batch, SCHEMA), "k", "ts")
+        merged = merge_latest(spark.createDataFrame(stored, SCHEMA),
+                              spark.createDataFrame(batch, SCHEMA), "k", "ts")
         stored = [tuple(r) for r in merged.collect()]
     assert sorted(stored, key=repr) == once
 
