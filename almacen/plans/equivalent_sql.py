@@ -619,3 +619,14 @@ FROM cur_orders WHERE fecha_pedido IS NOT NULL GROUP BY fecha_pedido"""
 APPROX_TOP_PRODUCTS_SQL = PRELUDE + """
 SELECT product_key, count(*) AS lines_estimate FROM fact WHERE product_key IS NOT NULL
 GROUP BY product_key HAVING count(*) >= 0.01 * (SELECT count(*) FROM fact)"""
+
+STREAM_ORDER_STATUS_DROPPED_SQL = PRELUDE + """
+, ev AS (SELECT audit_timestamp AS event_time, landed_at FROM t_orders
+         WHERE order_id IS NOT NULL AND audit_timestamp IS NOT NULL),
+pl AS (SELECT landed_at, max(event_time) AS mx FROM ev GROUP BY landed_at),
+wm AS (SELECT landed_at, max(mx) OVER (ORDER BY landed_at ROWS BETWEEN UNBOUNDED PRECEDING
+                                        AND 1 PRECEDING) - INTERVAL 2 DAY AS wm FROM pl)
+SELECT count(*) FILTER (WHERE wm IS NOT NULL
+                          AND CAST(CAST(event_time AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) <= wm)
+       AS dropped_late
+FROM ev JOIN wm USING (landed_at)"""
