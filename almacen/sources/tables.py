@@ -20,6 +20,7 @@ import uuid
 from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from almacen.operators.quality import Rule, enforce
 from almacen.sources import files
@@ -34,6 +35,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._pointed: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
 
     def qualified(self, name: str) -> str:
@@ -57,8 +59,13 @@ class TableStore:
         return self.current_path(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        """The table's current contents, registering it in the catalog if needed."""
-        if not self.spark.catalog.tableExists(f"{self.schema}.{name}"):
+        """The table's current contents.
+
+        The catalog entry is (re)pointed at this store's latest published
+        version when it points elsewhere, e.g. in a new session, or after
+        another store with the same schema name registered the table.
+        """
+        if self._pointed.get(name) != self.current_path(name):
             self.register(name)
         return self.spark.table(self.qualified(name))
 
@@ -68,11 +75,20 @@ class TableStore:
         if path is None:
             raise FileNotFoundError(f"no published version of {self.schema}.{name}")
         meta = json.loads(files.read_text(self.spark, f"{path}/{MARKER}") or "{}")
-        self._point(name, path, meta.get("comment", ""), meta.get("properties", {}))
+        schema = T.StructType.fromJson(json.loads(meta["schema"])) if "schema" in meta else None
+        self._point(name, path, meta.get("comment", ""), meta.get("properties", {}), schema)
 
-    def _point(self, name: str, path: str, comment: str, properties: dict[str, str]) -> None:
+    def _point(self, name: str, path: str, comment: str, properties: dict[str, str],
+               schema: T.StructType | None = None) -> None:
         table = self.qualified(name)
-        if self.spark.catalog.tableExists(f"{self.schema}.{name}"):
+        self._pointed[name] = path
+        exists = self.spark.catalog.tableExists(f"{self.schema}.{name}")
+        if exists and schema is not None and \
+                self.spark.table(table).schema.simpleString() != schema.simpleString():
+            # Different columns: re-create the entry (external table, data untouched).
+            self.spark.sql(f"DROP TABLE {table}")
+            exists = False
+        if exists:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             if properties:
                 props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
@@ -105,7 +121,7 @@ class TableStore:
             raise
         meta = {"comment": comment, "properties": properties, "schema": df.schema.json()}
         files.write_text(self.spark, f"{path}/{MARKER}", json.dumps(meta))
-        self._point(name, path, comment, properties)
+        self._point(name, path, comment, properties, written.schema)
         return self.spark.table(self.qualified(name))
 
     def append_folder(self, df: DataFrame, name: str, part: str) -> None:
