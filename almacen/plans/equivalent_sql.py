@@ -3,7 +3,7 @@
 Each constant is plain SQL over the raw tables registered as views under
 their own names (``landed_customers``, ``landed_products``, ``landed_orders``,
 ``landed_order_items``).  The tests compare every Spark query with its SQL;
-the SQL is a second, independent statement of the same contract, written
+the SQL is a second, independent statement of the same definition, written
 row-at-a-time with windows and ``QUALIFY`` rather than the aggregate-based
 plans the Spark code uses.
 
