@@ -92,3 +92,35 @@ def test_publish_is_atomic_and_survives_sessions(spark):
     assert len([d for d in os.listdir(os.path.join(root, "dim")) if d.startswith("v=")]) == 1
     other = TableStore(spark.newSession(), root, "t_gold_c")
     assert [tuple(r) for r in other.read("dim").collect()] == [(1, 5.0, 3)]
+
+
+def test_dimensions_are_republished_only_after_changes(spark):
+    from almacen.plans.incremental import refresh_dimensions
+    from almacen.plans.model import CUSTOMERS, PRODUCTS
+
+    base = tempfile.mkdtemp(prefix="dims-")
+    layers = Layers(spark, os.path.join(base, "tables"), silver="t_silver_d", gold="t_gold_d",
+                    quarantine="t_q_d")
+    cust = spark.createDataFrame(
+        [(1, "Ana", "Paz", "a@example.com", "Lima", "Peru", "2023-05-01", "Retail",
+          "2024-01-01 10:00:00", None, "c.csv", LANDED)],
+        "customer_id bigint, nombre string, apellido string, email string, ciudad string, "
+        "pais string, fecha_registro string, segmento string, audit_timestamp string, "
+        "telefono string, source_file string, landed_at timestamp")
+    prod = spark.createDataFrame(
+        [(10, "Bolsa", "Hogar", None, "0.50", "Prov", "3", "2024-01-01 10:00:00", "p.csv", LANDED)],
+        "product_id bigint, nombre_producto string, categoria string, subcategoria string, "
+        "precio_unitario string, proveedor string, stock_actual string, audit_timestamp string, "
+        "source_file string, landed_at timestamp")
+    for feed, df in ((CUSTOMERS, cust), (PRODUCTS, prod)):
+        folder = os.path.join(base, "in", feed.name)
+        df.write.parquet(folder + "/b0")
+        stream = (spark.readStream.schema(df.schema).option("recursiveFileLookup", "true")
+                  .option("pathGlobFilter", "*.parquet").parquet(folder))
+        merge_stream(spark, stream, feed, layers.silver, feed.name, layers.checkpoint(feed.name),
+                     quarantine=layers.quarantine)
+    assert refresh_dimensions(layers) is True
+    versions = sorted(os.listdir(layers.gold.folder("dim_customers")))
+    assert refresh_dimensions(layers) is False
+    assert sorted(os.listdir(layers.gold.folder("dim_customers"))) == versions
+    assert [r["customer_id"] for r in layers.gold.read("dim_customers").collect()] == [1]
