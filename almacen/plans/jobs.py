@@ -180,12 +180,15 @@ def upsert_order_items(spark: SparkSession, source: str) -> DataFrame:
 
 
 def publish_star(spark: SparkSession, source: str) -> Layers:
-    """Curate all four feeds from ``source`` and publish dimensions and fact."""
+    """Curate all four feeds from ``source`` and publish dimensions and fact,
+    recording the changes they reflect so later refreshes apply only new ones."""
+    from almacen.plans.incremental import refresh_dimensions, update_fact
+
     layers = Layers(spark, run_dir(spark, "star"))
     for feed in FEEDS.values():
         curate_from_folder(layers, feed, source)
-    publish_dimensions(layers)
-    publish_fact(layers)
+    refresh_dimensions(layers)
+    update_fact(layers)
     return layers
 
 
