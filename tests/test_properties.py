@@ -55,3 +55,24 @@ def test_fact_plan_has_no_python_and_broadcasts_the_calendar(spark):
     for node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
         assert node not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_as_of_after_last_landing_equals_curation(spark):
+    from almacen.plans import audits, silver
+    source = data_dir("sf0.001")
+    late = audits.orders_as_of(spark, source, as_of="2099-01-01 00:00:00")
+    now = silver.curated_table("orders", spark, source)
+    assert late.exceptAll(now).count() == 0 and now.exceptAll(late).count() == 0
+
+
+def test_incremental_scans_partition_the_raw_table(spark):
+    from almacen.plans import audits
+    from almacen.sources.landed import read_landed
+    source = data_dir("sf0.001")
+    raw = read_landed(spark, source, "landed_orders")
+    positions = ["1900-01-01 00:00:00", "2024-01-01 00:00:00", "2025-06-30 02:00:00",
+                 "2099-01-01 00:00:00"]
+    parts = [audits.incremental_scan(spark, source, lo).exceptAll(
+        audits.incremental_scan(spark, source, hi)) for lo, hi in zip(positions, positions[1:])]
+    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    assert union.exceptAll(raw).count() == 0 and raw.exceptAll(union).count() == 0
