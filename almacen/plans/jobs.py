@@ -84,7 +84,8 @@ class StoredStar(Star):
     """A :class:`Star` whose curated tables and dimensions are the stored ones.
 
     ``only_lines`` (a frame of ``order_item_id``) restricts the fact to those
-    lines, for incremental updates.
+    lines, for incremental updates; orders, customers and products are then
+    cut to the rows those lines refer to, so the joins scale with the change.
     """
 
     def __init__(self, layers: Layers, only_lines: DataFrame | None = None):
@@ -103,7 +104,12 @@ class StoredStar(Star):
 
     @property
     def orders(self):
-        return self.layers.silver.read("orders")
+        orders = self.layers.silver.read("orders")
+        if self.only_lines is not None:
+            # Only the orders the selected lines refer to (a small semi-join side).
+            refs = self.order_items.select("order_id").distinct()
+            orders = orders.join(refs, "order_id", "left_semi")
+        return orders
 
     @property
     def order_items(self):
@@ -114,11 +120,19 @@ class StoredStar(Star):
 
     @property
     def dim_customers(self):
-        return self.layers.gold.read("dim_customers")
+        dim = self.layers.gold.read("dim_customers")
+        if self.only_lines is not None:
+            refs = self.orders.select("customer_id").distinct()
+            dim = dim.join(refs, "customer_id", "left_semi")
+        return dim
 
     @property
     def dim_products(self):
-        return self.layers.gold.read("dim_products")
+        dim = self.layers.gold.read("dim_products")
+        if self.only_lines is not None:
+            refs = self.order_items.select("product_id").distinct()
+            dim = dim.join(refs, "product_id", "left_semi")
+        return dim
 
     @property
     def dim_date(self):
