@@ -1,13 +1,13 @@
-"""Connected components of a bipartite graph of entities and link values.
-
-Entities sharing a link value (an address, a phone) are connected; links
-are transitive.  Each round, every link value takes the least label of its
-entities (a grouped minimum, reduced on each executor before the shuffle,
-so a value shared by a huge number of entities costs one row per executor),
-and every entity takes the least label of its link values.  Labels only
-decrease, and the loop stops when a round changes none; the number of
-rounds is bounded by the graph's diameter.  Lineage is cut every few
-rounds with ``checkpoint()`` into the session's shared checkpoint folder.
+"""Connected components of a graph by alternating star steps.
+
+Every node hangs itself and its neighbours on the least node it sees: first
+the larger neighbours, then the smaller ones.  Both steps keep what is
+connected connected, and the graph becomes a set of stars around the least
+node of each component after a number of rounds that grows with the logarithm
+of its size, not with the length of its chains.  The loop ends when a round
+changes nothing.  Minima are reduced on each executor before the shuffle, so a
+node or link value shared by a large part of the rows stays cheap, and each
+round is checkpointed into the session's shared folder.
 """
 
 from __future__ import annotations
@@ -18,26 +18,49 @@ from pyspark.sql import functions as F
 from almacen.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, node: str = "node", link: str = "link",
-                         max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
-    """``(node, component)``: component is the least node id connected to it."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.select(F.col(node).alias("n"), F.col(link).alias("l")).distinct()
-    edges = edges.checkpoint()
-    labels = edges.select("n").distinct().withColumn("c", F.col("n"))
-    for i in range(max_rounds):
-        per_link = edges.join(labels, "n").groupBy("l").agg(F.min("c").alias("lc"))
-        proposed = edges.join(per_link, "l").groupBy("n").agg(F.min("lc").alias("pc"))
-        new = (labels.join(proposed, "n", "left")
-               .select("n", F.least("c", F.coalesce("pc", "c")).alias("c")))
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
-        else:
-            new = new.cache()
-        changed = new.join(labels.withColumnRenamed("c", "old"), "n").where(
-            F.col("c") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+def _hang(edges: DataFrame, larger: bool) -> DataFrame:
+    """One star step over edges (a, b) with a > b."""
+    if larger:
+        near = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = near.groupBy("a").agg(F.min("b").alias("m")).select(
+            F.col("a").alias("n"), F.least("a", "m").alias("m"))
+        moved = edges.join(least, F.col("b") == F.col("n")).select("a", F.col("m").alias("b"))
+    else:
+        least = edges.groupBy("a").agg(F.min("b").alias("m"))
+        moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
+            least.select("a", F.col("m").alias("b")))
+    return moved.where(F.col("a") > F.col("b")).distinct()
+
+
+def _mark(edges: DataFrame) -> tuple:
+    """The number of edges and a checksum that does not depend on their order."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def connected_pairs(pairs: DataFrame) -> DataFrame:
+    """``(node, component)`` of every node in ``pairs`` (a, b) that has a partner.
+
+    ``component`` is the least node connected to ``node``.
+    """
+    ensure_checkpoint_dir(pairs.sparkSession)
+    edges = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where(
+        F.col("a") > F.col("b")).distinct().checkpoint()
+    before = _mark(edges)
+    while before[0]:
+        edges = _hang(_hang(edges, larger=True), larger=False).checkpoint()
+        after = _mark(edges)
+        if after == before:
             break
-    return labels.select(F.col("n").alias(node), F.col("c").alias("component"))
+        before = after
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def connected_components(links: DataFrame, node: str = "node", link: str = "link") -> DataFrame:
+    """``(node, component)`` where nodes that share a link value are connected."""
+    ensure_checkpoint_dir(links.sparkSession)
+    links = links.select(F.col(node).alias("n"), F.col(link).alias("l")).distinct().checkpoint()
+    least = links.groupBy("l").agg(F.min("n").alias("b"))
+    found = connected_pairs(links.join(least, "l").select(F.col("n").alias("a"), "b"))
+    return (links.select("n").distinct().join(found, F.col("n") == F.col("node"), "left")
+            .select(F.col("n").alias(node), F.coalesce("component", "n").alias("component")))

@@ -126,3 +126,12 @@ def test_kmeans_segments_every_buyer(spark):
     feats = models.customer_features(models.Star(spark, source))
     assert seg.count() == feats.count()
     assert {r["segment"] for r in seg.select("segment").distinct().collect()} <= {0, 1, 2}
+
+
+def test_long_chains_form_one_component(spark):
+    from almacen.operators.components import connected_components
+
+    links = [(i, f"k{j}") for i in range(150) for j in (i, i + 1)] + [(1000, "x"), (1001, "x"), (2000, "y")]
+    got = {r["node"]: r["component"] for r in connected_components(
+        spark.createDataFrame(links, "node long, link string")).collect()}
+    assert got == {i: 0 for i in range(150)} | {1000: 1000, 1001: 1000, 2000: 2000}
