@@ -19,10 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from almacen.llm.order import partitions
 from almacen.llm.store import kept
 
 LEAF, CHILDREN = 64, 16
 VECTORS, QUERIES = 16_384, 1_024
+#: Query blocks that one task holds against its vectors.
+TOGETHER = 8
 NONE = np.iinfo(np.int64).min
 #: Products of this size are still exact in double precision.
 EXACT = 2.0 ** 53
@@ -167,8 +170,10 @@ def _trees(vectors: DataFrame, size: int, k: int | None) -> DataFrame:
                               "points": points[order].tobytes(), "nodes": nodes.tobytes()}])
 
     blocks = max(1, -(-vectors.count() // size))
-    return kept(vectors.groupBy(F.size("vector").alias("d"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("b"))
+    trees = kept(vectors.groupBy(F.size("vector").alias("d"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("b"))
                 .applyInPandas(build, TREE))
+    # Two such tables meet partition by partition, so neither keeps more partitions than it needs.
+    return trees.coalesce(min(partitions(vectors), blocks) if k is not None else -(-blocks // TOGETHER))
 
 
 def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 10, block: int = VECTORS,
