@@ -35,7 +35,7 @@ def with_neighbours(df: DataFrame, key: str, wrap: bool = False,
     smallest hashes, so they are the same in every run, and both they and the
     rows to lend number at most a few for each block.
     """
-    count = blocks or 2 * partitions(df)
+    count = blocks or 8 * partitions(df)
     keys = df.select(key)
     chosen = keys.distinct().orderBy(F.xxhash64(key), key).limit(count).collect()
     cuts = sorted(row[0] for row in chosen)[1:]
