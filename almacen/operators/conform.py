@@ -50,18 +50,5 @@ def conform(df: DataFrame, fields: Sequence[Field], keep: Sequence[str] = (),
     return df.select(*out)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a frame over all cores when it has fewer partitions than cores.
-
-    Typing raw text is CPU-bound; a small table stored in one or two splits
-    would otherwise be typed by one or two tasks.  A large table already has
-    more splits than cores and is left as it is (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _spark_type(kind: str) -> str:
     return {"decimal": "decimal(10,2)"}.get(kind, kind)

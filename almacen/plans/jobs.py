@@ -45,6 +45,13 @@ class Layers:
         return f"{self.root}/_checkpoints/{flow}"
 
 
+def scratch_layers(spark: SparkSession, job: str) -> Layers:
+    """Layers of one run, with a folder and schema names of their own."""
+    root = run_dir(spark, job)
+    run = root.rpartition("-")[2]
+    return Layers(spark, root, *(f"{layer}_{run}" for layer in ("raw", "silver", "gold", "quarantine")))
+
+
 def silver_name(feed: Feed) -> str:
     return feed.name
 
@@ -149,7 +156,7 @@ def publish_fact(layers: Layers) -> DataFrame:
 # --- query entry points: (spark, source folder) -> DataFrame ---------------------
 
 def _curate_query(feed: Feed, spark: SparkSession, source: str, mode: str) -> DataFrame:
-    layers = Layers(spark, run_dir(spark, f"{mode}-{feed.name}"))
+    layers = scratch_layers(spark, f"{mode}-{feed.name}")
     return curate_from_folder(layers, feed, source, mode)
 
 
@@ -198,7 +205,7 @@ def publish_star(spark: SparkSession, source: str) -> Layers:
     recording the changes they reflect so later refreshes apply only new ones."""
     from almacen.plans.incremental import refresh_dimensions, update_fact
 
-    layers = Layers(spark, run_dir(spark, "star"))
+    layers = scratch_layers(spark, "star")
     for feed in FEEDS.values():
         curate_from_folder(layers, feed, source)
     refresh_dimensions(layers)
@@ -208,7 +215,7 @@ def publish_star(spark: SparkSession, source: str) -> Layers:
 
 def dim_customers(spark: SparkSession, source: str) -> DataFrame:
     """Curate customers, check the key, publish and read back dim_customers."""
-    layers = Layers(spark, run_dir(spark, "dim-customers"))
+    layers = scratch_layers(spark, "dim-customers")
     cur = curate_from_folder(layers, CUSTOMERS, source)
     return layers.gold.publish(dim_customers_of(cur), "dim_customers", COMMENTS["dim_customers"],
                                GOLD_PROPERTIES, check=dim_customer_check)
@@ -216,7 +223,7 @@ def dim_customers(spark: SparkSession, source: str) -> DataFrame:
 
 def dim_products(spark: SparkSession, source: str) -> DataFrame:
     """Curate products, check price, stock and key, publish and read back dim_products."""
-    layers = Layers(spark, run_dir(spark, "dim-products"))
+    layers = scratch_layers(spark, "dim-products")
     cur = curate_from_folder(layers, PRODUCTS, source)
     return layers.gold.publish(dim_products_of(cur), "dim_products", COMMENTS["dim_products"],
                                GOLD_PROPERTIES, rules=DIM_PRODUCT_RULES)

@@ -156,12 +156,16 @@ def ses_forecast(weekly: DataFrame, last_week, horizon: int = 4, alpha: float =
 def weekly_demand_forecast(spark: SparkSession, source: str, horizon: int = 4,
                            alpha: float = 0.3, as_of: str | None = None) -> DataFrame:
     """Units per product for each of the ``horizon`` weeks after the last
-    week with sales (or after the week of ``as_of``, for back-testing)."""
-    weekly = weekly_units(Star(spark, source))
+    complete week with sales (or after the week of ``as_of``, for back-testing)."""
+    star = Star(spark, source)
+    weekly = weekly_units(star)
     if as_of is not None:
         cutoff = F.date_trunc("week", F.lit(as_of).cast("date")).cast("date")
         weekly = weekly.where(F.col("week_start") <= cutoff)
         last_week = cutoff
     else:
-        last_week = weekly.select(F.max("week_start")).scalar()
+        # A week counts once a sale on or after its Sunday shows that it is over.
+        last_day = star.sales_lines.where(F.col("date_key").isNotNull()).select(F.max("fecha_pedido")).first()[0]
+        last_week = F.date_sub(F.date_trunc("week", F.date_add(F.lit(last_day), 1)), 7)
+        weekly = weekly.where(F.col("week_start") <= last_week)
     return ses_forecast(weekly, last_week, horizon, alpha)

@@ -173,7 +173,7 @@ def rfm_scores(spark: SparkSession, source: str, reference_date: str = "2026-12-
     ranked = global_rank(ranked, F.col("monetary"), name="m_rank")
 
     def score(rank_col: str) -> F.Column:
-        return (F.lit(1) + F.floor(F.lit(5) * (F.col(rank_col) - 1) / n)).cast("int")
+        return (F.lit(1) + F.floor(F.lit(5) * (F.col(rank_col).cast("long") - 1) / n)).cast("int")
 
     return ranked.select("customer_id", "recency_days", "frequency", "monetary",
                          score("r_rank").alias("r_score"), score("f_rank").alias("f_score"),

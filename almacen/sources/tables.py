@@ -35,7 +35,6 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self._pointed: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
 
     def qualified(self, name: str) -> str:
@@ -59,35 +58,42 @@ class TableStore:
         return self.current_path(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        """The table's current contents.
+        """The contents of this store's latest published version.
 
-        The catalog entry is (re)pointed at this store's latest published
-        version when it points elsewhere, e.g. in a new session, or after
-        another store with the same schema name registered the table.
+        Read from the version's own folder, so another store that uses the
+        same schema name in the catalog cannot get in between.
         """
-        if self._pointed.get(name) != self.current_path(name):
-            self.register(name)
-        return self.spark.table(self.qualified(name))
+        path, schema, _ = self._latest(name)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
 
-    def register(self, name: str) -> None:
-        """Point the catalog at the latest published version (e.g. in a new session)."""
+    def _latest(self, name: str) -> tuple[str, T.StructType | None, dict]:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"no published version of {self.schema}.{name}")
         meta = json.loads(files.read_text(self.spark, f"{path}/{MARKER}") or "{}")
-        schema = T.StructType.fromJson(json.loads(meta["schema"])) if "schema" in meta else None
+        return path, T.StructType.fromJson(json.loads(meta["schema"])) if "schema" in meta else None, meta
+
+    def register(self, name: str) -> None:
+        """Point the catalog at the latest published version (e.g. in a new session)."""
+        path, schema, meta = self._latest(name)
         self._point(name, path, meta.get("comment", ""), meta.get("properties", {}), schema)
 
     def _point(self, name: str, path: str, comment: str, properties: dict[str, str],
                schema: T.StructType | None = None) -> None:
         table = self.qualified(name)
-        self._pointed[name] = path
         exists = self.spark.catalog.tableExists(f"{self.schema}.{name}")
-        if exists and schema is not None and \
-                self.spark.table(table).schema.simpleString() != schema.simpleString():
-            # Different columns: re-create the entry (external table, data untouched).
-            self.spark.sql(f"DROP TABLE {table}")
-            exists = False
+        if exists and schema is not None:
+            known = {f.name: f.dataType for f in self.spark.table(table).schema}
+            wanted = {f.name: f.dataType for f in schema}
+            added = [c for c in wanted if c not in known]
+            if all(wanted.get(c) == kind for c, kind in known.items()):
+                if added:
+                    columns = ", ".join(f"`{c}` {wanted[c].simpleString()}" for c in added)
+                    self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({columns})")
+            else:
+                # Columns gone or of another type: only a new entry can say so (data untouched).
+                self.spark.sql(f"DROP TABLE {table}")
+                exists = False
         if exists:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             if properties:
@@ -122,7 +128,7 @@ class TableStore:
         meta = {"comment": comment, "properties": properties, "schema": df.schema.json()}
         files.write_text(self.spark, f"{path}/{MARKER}", json.dumps(meta))
         self._point(name, path, comment, properties, written.schema)
-        return self.spark.table(self.qualified(name))
+        return self.read(name)
 
     def append_folder(self, df: DataFrame, name: str, part: str) -> None:
         """Write ``df`` as partition ``part`` of an append-only table (idempotent

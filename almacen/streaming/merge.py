@@ -30,6 +30,7 @@ from almacen.operators.latest import latest_by_key, merge_latest
 from almacen.operators.quality import enforce
 from almacen.plans import curated
 from almacen.plans.model import Feed
+from almacen.sources import files
 from almacen.sources.tables import TableStore
 
 SILVER_PROPERTIES = {"quality": "silver"}
@@ -87,7 +88,10 @@ def merge_stream(spark: SparkSession, stream: DataFrame, feed: Feed, store: Tabl
 
 
 def raw_file_stream(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
-    """Stream over a raw table stored as ``<folder>/<table>.parquet``."""
+    """Stream over ``<folder>/<table>.parquet``, a folder of part files or one file."""
+    path = f"{folder}/{table}.parquet"
+    if files.is_dir(spark, path):
+        return spark.readStream.schema(schema).parquet(path)
     return (spark.readStream.schema(schema)
             .option("pathGlobFilter", f"{table}.parquet")
             .parquet(folder))

@@ -11,10 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from almacen.operators.quality import RuleViolation
+from almacen.plans import jobs
 from almacen.plans.jobs import Layers
-from almacen.plans.model import DIM_PRODUCT_RULES, ORDERS
+from almacen.plans.model import DIM_PRODUCT_RULES, FEEDS, ORDERS
 from almacen.sources.tables import TableStore
 from almacen.streaming.merge import merge_stream
+from tests.conftest import data_dir
 
 SCHEMA = ("order_id bigint, customer_id bigint, fecha_pedido string, canal_venta string, "
           "estado_pedido string, total_pedido string, audit_timestamp string, cupon string, "
@@ -124,3 +126,66 @@ def test_dimensions_are_republished_only_after_changes(spark):
     assert refresh_dimensions(layers) is False
     assert sorted(os.listdir(layers.gold.folder("dim_customers"))) == versions
     assert [r["customer_id"] for r in layers.gold.read("dim_customers").collect()] == [1]
+
+
+@pytest.fixture(scope="module")
+def folders(spark):
+    """The landed tables, each stored as a folder of several part files."""
+    base = tempfile.mkdtemp(prefix="parts-")
+    for feed in FEEDS.values():
+        (spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{feed.raw_table}.parquet"))
+         .repartition(3).write.parquet(os.path.join(base, f"{feed.raw_table}.parquet")))
+    return base
+
+
+@pytest.mark.parametrize("job", ["curate_customers", "curate_products", "curate_orders", "curate_order_items",
+                                 "dim_customers", "dim_products", "fact_sales"])
+def test_jobs_read_tables_stored_as_folders(spark, folders, job):
+    run = getattr(jobs, job)
+    split, whole = run(spark, folders), run(spark, data_dir("sf0.001"))
+    assert split.count() == whole.count() > 0
+    assert split.exceptAll(whole).count() == 0
+
+
+@pytest.mark.parametrize("job", ["upsert_customers", "upsert_products", "upsert_orders", "upsert_order_items"])
+def test_strict_jobs_name_the_broken_rules_of_folders(spark, folders, job):
+    with pytest.raises(Exception, match="rows break rules"):
+        getattr(jobs, job)(spark, folders)
+
+
+def test_stores_with_one_schema_name_read_their_own_rows(spark):
+    stores = [TableStore(spark, tempfile.mkdtemp(prefix="store-"), "t_shared") for _ in range(2)]
+    for store, rows in zip(stores, (1, 5)):
+        store.publish(spark.range(rows), "t")
+    assert [store.read("t").count() for store in stores] == [1, 5]
+    stores[0].publish(spark.range(2).withColumn("more", F.lit("x")), "t")
+    assert stores[0].read("t").columns == ["id", "more"] == spark.table("t_shared.t").columns
+    assert spark.table("t_shared.t").count() == 2
+
+
+def test_refresh_loses_nothing_of_json_files(spark):
+    """Made-up order files: a new field, a key that is no number, and a broken file."""
+    from almacen.plans.incremental import CORRUPT_COLUMN, refresh
+    from almacen.sources.ingest import read_raw
+
+    root = tempfile.mkdtemp(prefix="json-")
+    landing = os.path.join(root, "landing", "pedidos", "d1")
+    os.makedirs(landing)
+    texts = ['[{"order_id": 1, "canal_venta": "web", "regalo": "si"}]', '[{"order_id": "12a", "canal_venta": "app"}]',
+             '[{"order_id": 3, "canal']
+    for i, text in enumerate(texts):
+        with open(os.path.join(landing, f"batch_{i}.json"), "w") as file:
+            file.write(text)
+    layers = jobs.scratch_layers(spark, "json-test")
+    refresh(spark, root, layers)
+    rows = {r["source_file"][-6]: r for r in read_raw(spark, layers.raw.folder("orders"), CORRUPT_COLUMN).collect()}
+    assert rows["0"]["regalo"] == "si" and rows["0"][CORRUPT_COLUMN] is None
+    assert '"12a"' in rows["1"][CORRUPT_COLUMN] and rows["1"]["canal_venta"] == "app"
+    assert rows["2"][CORRUPT_COLUMN] == texts[2]
+
+
+def test_customer_check_counts_missing_and_repeated_keys(spark):
+    rows = spark.createDataFrame([(1,), (1,), (2,), (None,)], "customer_id int")
+    with pytest.raises(RuleViolation) as broken:
+        jobs.dim_customer_check(rows)
+    assert broken.value.counts["customer_id_no_nulo"] == 1 and broken.value.counts["pk_cliente_unico"] > 0
