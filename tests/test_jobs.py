@@ -147,10 +147,15 @@ def test_jobs_read_tables_stored_as_folders(spark, folders, job):
     assert split.exceptAll(whole).count() == 0
 
 
-@pytest.mark.parametrize("job", ["upsert_customers", "upsert_products", "upsert_orders", "upsert_order_items"])
-def test_strict_jobs_name_the_broken_rules_of_folders(spark, folders, job):
-    with pytest.raises(Exception, match="rows break rules"):
-        getattr(jobs, job)(spark, folders)
+@pytest.mark.parametrize("name", sorted(FEEDS))
+def test_strict_jobs_name_the_broken_rules_of_folders(spark, folders, name):
+    """One row made up for the test has no key, so every feed breaks a rule."""
+    feed, base = FEEDS[name], tempfile.mkdtemp(prefix="broken-")
+    rows = spark.read.parquet(os.path.join(folders, f"{feed.raw_table}.parquet"))
+    keyless = rows.limit(1).withColumn(feed.key, F.lit(None).cast(rows.schema[feed.key].dataType))
+    rows.unionByName(keyless).write.parquet(os.path.join(base, f"{feed.raw_table}.parquet"))
+    with pytest.raises(Exception, match=f"rows break rules: .*{feed.key}_no_nulo="):
+        getattr(jobs, f"upsert_{name}")(spark, base)
 
 
 def test_stores_with_one_schema_name_read_their_own_rows(spark):
