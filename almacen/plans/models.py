@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import QuantileDiscretizer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from almacen.plans.star import Star
 CHANNELS = ("web", "store", "app")
 FEATURES = ["recency_days", "frequency", "monetary", "avg_order_value", "lines",
             "web_share", "store_share", "app_share"]
+#: Features in which a few accounts stand far from all others: very active ones, or a mistyped order date.
+SKEWED = ("recency_days", "frequency", "monetary", "avg_order_value", "lines")
 
 
 def customer_features(star: Star, reference_date: str = "2026-12-01") -> DataFrame:
@@ -44,10 +46,17 @@ def customer_features(star: Star, reference_date: str = "2026-12-01") -> DataFra
 
 def customer_segments_kmeans(spark: SparkSession, source: str, k: int = 4,
                              seed: int = 42) -> DataFrame:
-    """Behaviour segments: k-means over standardised customer features."""
+    """Behaviour segments: k-means over standardised customer features.
+
+    Recency, amounts and counts enter as deciles, so that one far-off account,
+    such as that of the counter sales, does not take a segment for itself.
+    """
     feats = customer_features(Star(spark, source))
+    deciles = [f"{name}_decile" for name in SKEWED]
     pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
+        QuantileDiscretizer(inputCols=list(SKEWED), outputCols=deciles, numBuckets=10),
+        VectorAssembler(inputCols=[*deciles, *(name for name in FEATURES if name not in SKEWED)],
+                        outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),
     ])

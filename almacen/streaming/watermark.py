@@ -47,7 +47,7 @@ def status_by_day(raw: DataFrame, delay_days: int = 2) -> tuple[DataFrame, DataF
     marks = per_landing.select(
         "landed_at",
         (F.unix_micros(F.max("mx").over(earlier)) - delay_days * DAY_MICROS).alias("wm"))
-    tagged = ev.join(F.broadcast(marks), "landed_at").withColumn(
+    tagged = ev.join(marks, "landed_at").withColumn(
         "late", F.col("wm").isNotNull() & (_window_end_micros(F.col("event_time")) <= F.col("wm")))
     kept = tagged.where(~F.col("late"))
     counts = kept.groupBy(utc_day(F.col("event_time")).alias("event_day"), "estado_pedido").agg(

@@ -128,6 +128,11 @@ def test_kmeans_segments_every_buyer(spark):
     assert {r["segment"] for r in seg.select("segment").distinct().collect()} <= {0, 1, 2}
 
 
+def test_no_segment_holds_one_account_only(spark):
+    sizes = models.customer_segments_kmeans(spark, data_dir("sf0.01")).groupBy("segment").count().collect()
+    assert len(sizes) == 4 and min(r["count"] for r in sizes) > 1
+
+
 def test_long_chains_form_one_component(spark):
     from almacen.operators.components import connected_components
 
