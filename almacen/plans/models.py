@@ -44,14 +44,14 @@ def customer_features(star: Star, reference_date: str = "2026-12-01") -> DataFra
     return out.select("customer_id", *FEATURES)
 
 
-def customer_segments_kmeans(spark: SparkSession, source: str, k: int = 4,
+def customer_segments_kmeans(spark: SparkSession, source: str | Star, k: int = 4,
                              seed: int = 42) -> DataFrame:
     """Behaviour segments: k-means over standardised customer features.
 
     Recency, amounts and counts enter as deciles, so that one far-off account,
     such as that of the counter sales, does not take a segment for itself.
     """
-    feats = customer_features(Star(spark, source))
+    feats = customer_features(Star.of(spark, source))
     deciles = [f"{name}_decile" for name in SKEWED]
     pipe = Pipeline(stages=[
         QuantileDiscretizer(inputCols=list(SKEWED), outputCols=deciles, numBuckets=10),
@@ -69,13 +69,13 @@ def _holdout(col: str, folds: int = 5) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(folds)) == 0
 
 
-def premium_segment_classifier(spark: SparkSession, source: str) -> DataFrame:
+def premium_segment_classifier(spark: SparkSession, source: str | Star) -> DataFrame:
     """Premium propensity from purchase behaviour, trained on the stored segment.
 
     Every customer of the dimension is scored; one in five (by key hash) is
     held out of training, and ``split`` says which part a row was in.
     """
-    star = Star(spark, source)
+    star = Star.of(spark, source)
     feats = customer_features(star)
     base = (star.dim_customers.select("customer_id", "segmento")
             .join(feats, "customer_id", "left").fillna(0.0, FEATURES))
@@ -105,28 +105,43 @@ def train_and_score_premium(base: DataFrame, features: list[str]) -> DataFrame:
         (F.col("prediction") == 1.0).alias("predicted_premium"))
 
 
-def product_recommendations(spark: SparkSession, source: str, top: int = 10,
-                            min_support: int = 10) -> DataFrame:
-    """Per customer, up to ``top`` products they have not bought, scored by
-    item-to-item co-purchase confidence from the products they did buy."""
-    star = Star(spark, source)
-    lines = star.order_items.where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
+def related_products(lines: DataFrame, neighbours: int, shrink: float) -> DataFrame:
+    """The ``neighbours`` products most often in one order with each product.
+
+    ``closeness`` is the cosine of the two products' sets of orders; ``shrink``
+    added below the line keeps chance meetings of rare products down.
+    """
     basket = lines.select("order_id", "product_id").distinct()
     support = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    frequent = support.where(F.col("n") >= min_support)
-    kept = basket.join(frequent.select("product_id"), "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("src"))
-    b = kept.select("order_id", F.col("product_id").alias("dst"))
+    a = basket.select("order_id", F.col("product_id").alias("src"))
+    b = basket.select("order_id", F.col("product_id").alias("dst"))
     together = (a.join(b, "order_id").where(F.col("src") != F.col("dst"))
-                .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("together"))
-                .where(F.col("together") >= min_support))
-    rules = together.join(frequent.select(F.col("product_id").alias("src"), "n"), "src").select(
-        "src", "dst", (F.col("together") / F.col("n")).alias("confidence"))
+                .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("together")))
+    for side in ("src", "dst"):
+        together = together.join(
+            support.select(F.col("product_id").alias(side), F.col("n").alias(f"n_{side}")), side)
+    closeness = F.col("together") / (F.sqrt(F.col("n_src").cast("double") * F.col("n_dst")) + shrink)
+    w = Window.partitionBy("src").orderBy(F.desc("closeness"), F.asc("dst"))
+    return (together.select("src", "dst", closeness.alias("closeness"))
+            .withColumn("place", F.row_number().over(w)).where(F.col("place") <= neighbours)
+            .select("src", "dst", "closeness"))
+
+
+def product_recommendations(spark: SparkSession, source: str | Star, top: int = 10,
+                            neighbours: int = 20, shrink: float = 10.0) -> DataFrame:
+    """Per customer, up to ``top`` products they have not bought, scored by
+    their closeness to the products they did buy.
+
+    A purchase brings at most ``neighbours`` candidates, so the candidates grow
+    with the purchases and not with customers times products.
+    """
+    star = Star.of(spark, source)
+    lines = star.order_items.where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
     bought = (lines.join(star.orders.select("order_id", "customer_id"), "order_id")
               .where(F.col("customer_id").isNotNull())
               .select("customer_id", F.col("product_id").alias("src")).distinct())
-    scores = (bought.join(rules, "src").groupBy("customer_id", "dst")
-              .agg(F.sum("confidence").alias("score")))
+    scores = (bought.join(related_products(lines, neighbours, shrink), "src").groupBy("customer_id", "dst")
+              .agg(F.sum("closeness").alias("score")))
     owned = bought.select("customer_id", F.col("src").alias("dst"))
     fresh = scores.join(owned, ["customer_id", "dst"], "left_anti")
     w = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc("dst"))
@@ -162,11 +177,11 @@ def ses_forecast(weekly: DataFrame, last_week, horizon: int = 4, alpha: float =
         F.col("horizon").cast("int"), F.col("level").alias("forecast_units"))
 
 
-def weekly_demand_forecast(spark: SparkSession, source: str, horizon: int = 4,
+def weekly_demand_forecast(spark: SparkSession, source: str | Star, horizon: int = 4,
                            alpha: float = 0.3, as_of: str | None = None) -> DataFrame:
     """Units per product for each of the ``horizon`` weeks after the last
     complete week with sales (or after the week of ``as_of``, for back-testing)."""
-    star = Star(spark, source)
+    star = Star.of(spark, source)
     weekly = weekly_units(star)
     if as_of is not None:
         cutoff = F.date_trunc("week", F.lit(as_of).cast("date")).cast("date")

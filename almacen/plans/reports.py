@@ -1,7 +1,8 @@
 """Sales reports over the star schema.
 
-Every function takes ``(spark, source)``, the folder holding the landed
-tables, and returns a lazy DataFrame.  Reports read ``Star.sales_lines`` —
+Every function takes ``(spark, source)`` and returns a lazy DataFrame.
+``source`` is the folder holding the landed tables, or a star, such as the
+``StoredStar`` of published tables.  Reports read ``Star.sales_lines`` —
 the fact together with the order, customer, day and product attributes it
 was resolved against — so no report joins a dimension a second time.
 Aggregates run with partial (map-side) aggregation; distinct counts use
@@ -28,9 +29,9 @@ def _sum_amount(col: str = "monto_total") -> F.Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast(REVENUE)
 
 
-def sales_daily(spark: SparkSession, source: str) -> DataFrame:
+def sales_daily(spark: SparkSession, source: str | Star) -> DataFrame:
     """Orders, lines, units and revenue per fact day (NULL day as one row)."""
-    lines = Star(spark, source).sales_lines
+    lines = Star.of(spark, source).sales_lines
     return lines.groupBy("date_key").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
@@ -38,18 +39,18 @@ def sales_daily(spark: SparkSession, source: str) -> DataFrame:
         _sum_amount().alias("revenue"))
 
 
-def sales_monthly_by_category(spark: SparkSession, source: str) -> DataFrame:
+def sales_monthly_by_category(spark: SparkSession, source: str | Star) -> DataFrame:
     """Lines, units and revenue per calendar month and product category."""
-    lines = Star(spark, source).sales_lines.where(F.col("date_key").isNotNull())
+    lines = Star.of(spark, source).sales_lines.where(F.col("date_key").isNotNull())
     return lines.groupBy("anio", "num_mes", "categoria").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("cantidad").cast("bigint").alias("units"),
         _sum_amount().alias("revenue"))
 
 
-def sales_by_channel(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_channel(spark: SparkSession, source: str | Star) -> DataFrame:
     """Orders and revenue per normalised channel and order year."""
-    lines = Star(spark, source).sales_lines.where(F.col("order_id").isNotNull())
+    lines = Star.of(spark, source).sales_lines.where(F.col("order_id").isNotNull())
     out = lines.groupBy(normalize_channel(F.col("canal_venta")).alias("canal"),
                         F.year("fecha_pedido").alias("anio")).agg(
         F.count_distinct("order_id").alias("orders"),
@@ -57,18 +58,18 @@ def sales_by_channel(spark: SparkSession, source: str) -> DataFrame:
     return out.withColumn("avg_order_value", F.col("revenue").cast("double") / F.col("orders"))
 
 
-def sales_by_segment_country(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_segment_country(spark: SparkSession, source: str | Star) -> DataFrame:
     """Revenue and distinct buyers and orders per customer country and segment."""
-    lines = Star(spark, source).sales_lines
+    lines = Star.of(spark, source).sales_lines
     return lines.groupBy("pais", "segmento").agg(
         F.count_distinct("customer_key").alias("customers"),
         F.count_distinct("order_id").alias("orders"),
         _sum_amount().alias("revenue"))
 
 
-def top_customers(spark: SparkSession, source: str, k: int = 100) -> DataFrame:
+def top_customers(spark: SparkSession, source: str | Star, k: int = 100) -> DataFrame:
     """The ``k`` customers with the highest revenue (global top-k)."""
-    lines = Star(spark, source).sales_lines.where(F.col("customer_key").isNotNull())
+    lines = Star.of(spark, source).sales_lines.where(F.col("customer_key").isNotNull())
     per = lines.groupBy("customer_key").agg(
         F.any_value("nombre").alias("nombre"), F.any_value("apellido").alias("apellido"),
         F.count_distinct("order_id").alias("orders"), _sum_amount().alias("revenue"))
@@ -78,9 +79,9 @@ def top_customers(spark: SparkSession, source: str, k: int = 100) -> DataFrame:
                       "customer_key", "nombre", "apellido", "orders", "revenue")
 
 
-def top_products_by_category(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+def top_products_by_category(spark: SparkSession, source: str | Star, k: int = 10) -> DataFrame:
     """The ``k`` best-selling products by revenue within each category."""
-    lines = Star(spark, source).sales_lines.where(F.col("product_key").isNotNull())
+    lines = Star.of(spark, source).sales_lines.where(F.col("product_key").isNotNull())
     per = lines.groupBy("product_key").agg(
         F.any_value("categoria").alias("categoria"),
         F.any_value("nombre_producto").alias("nombre_producto"),
@@ -91,9 +92,9 @@ def top_products_by_category(spark: SparkSession, source: str, k: int = 10) -> D
                          "nombre_producto", "revenue", "units")
 
 
-def order_total_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+def order_total_reconciliation(spark: SparkSession, source: str | Star) -> DataFrame:
     """Each current order's stated total against the sum of its lines."""
-    star = Star(spark, source)
+    star = Star.of(spark, source)
     per_order = star.sales_lines.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum("monto_total").alias("sum_lines"))
     joined = star.orders.select("order_id", "total_pedido").join(per_order, "order_id", "left")
@@ -106,9 +107,9 @@ def order_total_reconciliation(spark: SparkSession, source: str) -> DataFrame:
         (F.abs(diff) <= F.lit(0.01) * F.greatest(lines, F.lit(1))).alias("matches"))
 
 
-def orphan_lines_report(spark: SparkSession, source: str) -> DataFrame:
+def orphan_lines_report(spark: SparkSession, source: str | Star) -> DataFrame:
     """Fact lines whose order, customer, day or product is unresolved."""
-    lines = Star(spark, source).fact
+    lines = Star.of(spark, source).fact
     reasons = {
         "unknown_order": F.col("order_id").isNull(),
         "unknown_customer": F.col("order_id").isNotNull() & F.col("customer_key").isNull(),
@@ -127,17 +128,17 @@ def orphan_lines_report(spark: SparkSession, source: str) -> DataFrame:
         for i, name in enumerate(reasons)])))
 
 
-def orders_without_lines(spark: SparkSession, source: str) -> DataFrame:
+def orders_without_lines(spark: SparkSession, source: str | Star) -> DataFrame:
     """Current orders that no current order line refers to."""
-    star = Star(spark, source)
+    star = Star.of(spark, source)
     items = star.order_items.select("order_id").where(F.col("order_id").isNotNull())
     return star.orders.join(items, "order_id", "left_anti").select(
         "order_id", "customer_id", "fecha_pedido", "estado_pedido", "total_pedido")
 
 
-def customer_order_summary(spark: SparkSession, source: str) -> DataFrame:
+def customer_order_summary(spark: SparkSession, source: str | Star) -> DataFrame:
     """Per customer of the dimension: orders, first and last order, lines, revenue."""
-    star = Star(spark, source)
+    star = Star.of(spark, source)
     orders = star.orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_orders"), F.min("fecha_pedido").alias("first_order"),
         F.max("fecha_pedido").alias("last_order"))
@@ -152,9 +153,9 @@ def customer_order_summary(spark: SparkSession, source: str) -> DataFrame:
         F.coalesce("sum_amount", F.lit(0)).cast(REVENUE).alias("revenue"))
 
 
-def rfm_scores(spark: SparkSession, source: str, reference_date: str = "2026-12-01") -> DataFrame:
+def rfm_scores(spark: SparkSession, source: str | Star, reference_date: str = "2026-12-01") -> DataFrame:
     """Recency, frequency and monetary scores, 1 to 5, for each buying customer."""
-    star = Star(spark, source)
+    star = Star.of(spark, source)
     buyers = star.orders.where(F.col("customer_id").isNotNull() & F.col("fecha_pedido").isNotNull())
     rf = buyers.groupBy("customer_id").agg(
         F.datediff(F.lit(reference_date).cast("date"), F.max("fecha_pedido")).alias("recency_days"),
@@ -188,9 +189,9 @@ def _month_index(d: F.Column) -> F.Column:
     return F.year(d) * 12 + F.month(d)
 
 
-def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: str | Star) -> DataFrame:
     """Share of each first-order-month cohort ordering again k months later."""
-    buyers = _dated_buyers(Star(spark, source))
+    buyers = _dated_buyers(Star.of(spark, source))
     months = buyers.select("customer_id", F.trunc("fecha_pedido", "month").alias("month")).distinct()
     cohort = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
     sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
@@ -205,9 +206,9 @@ def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
         (F.col("active_customers") / F.col("cohort_customers")).alias("retention"))
 
 
-def repeat_purchase_rate(spark: SparkSession, source: str) -> DataFrame:
+def repeat_purchase_rate(spark: SparkSession, source: str | Star) -> DataFrame:
     """Per year of first order: customers and those with two or more orders."""
-    buyers = _dated_buyers(Star(spark, source))
+    buyers = _dated_buyers(Star.of(spark, source))
     per = buyers.groupBy("customer_id").agg(F.year(F.min("fecha_pedido")).alias("first_year"),
                                             F.count(F.lit(1)).alias("n"))
     out = per.groupBy("first_year").agg(F.count(F.lit(1)).alias("customers"),
@@ -215,18 +216,18 @@ def repeat_purchase_rate(spark: SparkSession, source: str) -> DataFrame:
     return out.withColumn("rate", F.col("repeaters") / F.col("customers"))
 
 
-def basket_size_distribution(spark: SparkSession, source: str) -> DataFrame:
+def basket_size_distribution(spark: SparkSession, source: str | Star) -> DataFrame:
     """Orders per number of fact lines, with their mean revenue."""
-    lines = Star(spark, source).fact.where(F.col("order_id").isNotNull())
+    lines = Star.of(spark, source).fact.where(F.col("order_id").isNotNull())
     per = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"),
                                         F.sum("monto_total").alias("revenue"))
     return per.groupBy("lines").agg(F.count(F.lit(1)).alias("orders"),
                                     F.avg(F.col("revenue").cast("double")).alias("avg_revenue"))
 
 
-def discount_band_summary(spark: SparkSession, source: str) -> DataFrame:
+def discount_band_summary(spark: SparkSession, source: str | Star) -> DataFrame:
     """Lines, units, gross and net amounts per discount rate."""
-    lines = Star(spark, source).fact
+    lines = Star.of(spark, source).fact
     out = lines.groupBy("descuento").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("cantidad").cast("bigint").alias("units"),
         F.coalesce(F.sum(F.col("cantidad") * F.col("precio_unitario")), F.lit(0)).cast(REVENUE)
@@ -237,10 +238,10 @@ def discount_band_summary(spark: SparkSession, source: str) -> DataFrame:
         F.lit(1.0) - F.col("revenue").cast("double") / F.col("gross_amount").cast("double")))
 
 
-def stock_coverage(spark: SparkSession, source: str, end_date: str = "2026-11-30",
+def stock_coverage(spark: SparkSession, source: str | Star, end_date: str = "2026-11-30",
                    days: int = 28) -> DataFrame:
     """Days of stock left per product at the selling rate of the last ``days`` days."""
-    star = Star(spark, source)
+    star = Star.of(spark, source)
     end = dt.date.fromisoformat(end_date)
     start = end - dt.timedelta(days=days - 1)
     lo, hi = int(start.strftime("%Y%m%d")), int(end.strftime("%Y%m%d"))
@@ -256,9 +257,9 @@ def stock_coverage(spark: SparkSession, source: str, end_date: str = "2026-11-30
             .select("product_id", "stock_actual", "units_28d", "daily_rate", "days_of_cover"))
 
 
-def weekday_sales_profile(spark: SparkSession, source: str) -> DataFrame:
+def weekday_sales_profile(spark: SparkSession, source: str | Star) -> DataFrame:
     """Revenue by day of the week, in total and per selling day."""
-    lines = Star(spark, source).sales_lines.where(F.col("date_key").isNotNull())
+    lines = Star.of(spark, source).sales_lines.where(F.col("date_key").isNotNull())
     out = lines.groupBy("num_dia_semana").agg(
         F.any_value("nombre_dia").alias("nombre_dia"), F.count(F.lit(1)).alias("lines"),
         _sum_amount().alias("revenue"), F.count_distinct("date_key").alias("selling_days"))
@@ -266,13 +267,13 @@ def weekday_sales_profile(spark: SparkSession, source: str) -> DataFrame:
                           F.col("revenue").cast("double") / F.col("selling_days"))
 
 
-def revenue_running_total(spark: SparkSession, source: str) -> DataFrame:
+def revenue_running_total(spark: SparkSession, source: str | Star) -> DataFrame:
     """Monthly revenue, its running total and growth over the previous month.
 
     The window runs over the monthly aggregate, whose size is bounded by the
     calendar (132 months), not by the data.
     """
-    lines = Star(spark, source).sales_lines.where(F.col("date_key").isNotNull())
+    lines = Star.of(spark, source).sales_lines.where(F.col("date_key").isNotNull())
     monthly = lines.groupBy("anio", "num_mes").agg(_sum_amount().alias("revenue"))
     idx = F.col("anio") * 12 + F.col("num_mes")
     w = Window.orderBy("anio", "num_mes")
@@ -286,13 +287,13 @@ def revenue_running_total(spark: SparkSession, source: str) -> DataFrame:
         .alias("mom_growth_pct"))
 
 
-def days_between_orders(spark: SparkSession, source: str) -> DataFrame:
+def days_between_orders(spark: SparkSession, source: str | Star) -> DataFrame:
     """Per customer: distinct order days and the mean and longest gap between them.
 
     The window runs over distinct (customer, day) pairs, so even the busiest
     customer contributes at most one row per calendar day.
     """
-    buyers = _dated_buyers(Star(spark, source))
+    buyers = _dated_buyers(Star.of(spark, source))
     days = buyers.select("customer_id", "fecha_pedido").distinct()
     w = Window.partitionBy("customer_id").orderBy("fecha_pedido")
     gaps = days.withColumn("gap", F.datediff("fecha_pedido", F.lag("fecha_pedido").over(w)))
@@ -301,9 +302,9 @@ def days_between_orders(spark: SparkSession, source: str) -> DataFrame:
         F.max("gap").cast("int").alias("max_gap_days"))
 
 
-def product_rank_by_month(spark: SparkSession, source: str, top: int = 5) -> DataFrame:
+def product_rank_by_month(spark: SparkSession, source: str | Star, top: int = 5) -> DataFrame:
     """Products by revenue within each month, dense-ranked, ranks up to ``top``."""
-    lines = Star(spark, source).sales_lines.where(
+    lines = Star.of(spark, source).sales_lines.where(
         F.col("date_key").isNotNull() & F.col("product_key").isNotNull())
     per = lines.groupBy("anio", "num_mes", "product_key").agg(_sum_amount().alias("revenue"))
     w = Window.partitionBy("anio", "num_mes").orderBy(F.desc("revenue"))
@@ -311,9 +312,9 @@ def product_rank_by_month(spark: SparkSession, source: str, top: int = 5) -> Dat
             .where(F.col("dense_rank") <= top))
 
 
-def cancellation_rate_by_channel(spark: SparkSession, source: str) -> DataFrame:
+def cancellation_rate_by_channel(spark: SparkSession, source: str | Star) -> DataFrame:
     """Share of current orders cancelled per normalised channel and year."""
-    orders = Star(spark, source).orders
+    orders = Star.of(spark, source).orders
     out = orders.groupBy(normalize_channel(F.col("canal_venta")).alias("canal"),
                          F.year("fecha_pedido").alias("anio")).agg(
         F.count(F.lit(1)).alias("orders"),
@@ -321,7 +322,7 @@ def cancellation_rate_by_channel(spark: SparkSession, source: str) -> DataFrame:
     return out.withColumn("rate", F.col("cancelled") / F.col("orders"))
 
 
-def approx_distinct_customers_daily(spark: SparkSession, source: str) -> DataFrame:
+def approx_distinct_customers_daily(spark: SparkSession, source: str | Star) -> DataFrame:
     """Distinct buyers per order day, counted exactly.
 
     HyperLogLog++ sketches missed the 10% bound on days with a handful of
@@ -331,7 +332,7 @@ def approx_distinct_customers_daily(spark: SparkSession, source: str) -> DataFra
     day-buyer pairs are de-duplicated on each executor before the shuffle,
     then counted per day.
     """
-    dated = Star(spark, source).orders.where(F.col("fecha_pedido").isNotNull())
+    dated = Star.of(spark, source).orders.where(F.col("fecha_pedido").isNotNull())
     pairs = (dated.where(F.col("customer_id").isNotNull())
              .select("fecha_pedido", "customer_id").distinct())
     days = dated.select("fecha_pedido").distinct()
@@ -341,11 +342,11 @@ def approx_distinct_customers_daily(spark: SparkSession, source: str) -> DataFra
         .alias("distinct_customers"))
 
 
-def approx_order_value_quantiles(spark: SparkSession, source: str,
+def approx_order_value_quantiles(spark: SparkSession, source: str | Star,
                                  quantiles: tuple[float, ...] = (0.5, 0.9, 0.99),
                                  accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles of order revenue (mergeable quantile sketches)."""
-    lines = Star(spark, source).fact.where(F.col("order_id").isNotNull())
+    lines = Star.of(spark, source).fact.where(F.col("order_id").isNotNull())
     per = lines.groupBy("order_id").agg(F.sum("monto_total").cast(REVENUE).alias("revenue"))
     q = per.agg(F.percentile_approx("revenue", list(quantiles), accuracy).alias("v"))
     return q.select(F.inline(F.arrays_zip(
@@ -353,21 +354,21 @@ def approx_order_value_quantiles(spark: SparkSession, source: str,
         F.col("v").cast(f"array<{REVENUE}>").alias("order_revenue"))))
 
 
-def approx_top_products(spark: SparkSession, source: str, share: float = 0.01) -> DataFrame:
+def approx_top_products(spark: SparkSession, source: str | Star, share: float = 0.01) -> DataFrame:
     """Products on at least ``share`` of all fact lines, with their line counts.
 
     Counts are exact (a partial aggregate per product is cheaper than a
     sketch and its size is bounded by the catalog), which is within any
     approximation bound.
     """
-    fact = Star(spark, source).fact
+    fact = Star.of(spark, source).fact
     total = fact.select(F.count(F.lit(1))).scalar()
     per = fact.where(F.col("product_key").isNotNull()).groupBy("product_key").agg(
         F.count(F.lit(1)).alias("lines_estimate"))
     return per.where(F.col("lines_estimate") >= F.lit(share) * total)
 
 
-def product_pair_affinity(spark: SparkSession, source: str, min_support: int = 20) -> DataFrame:
+def product_pair_affinity(spark: SparkSession, source: str | Star, min_support: int = 20) -> DataFrame:
     """Pairs of products bought in the same order at least ``min_support`` times.
 
     Apriori pruning first: a pair can only reach the support if both of its
@@ -375,7 +376,7 @@ def product_pair_affinity(spark: SparkSession, source: str, min_support: int = 2
     join on ``order_id``; pair counts are then partially aggregated on each
     executor before the shuffle.
     """
-    star = Star(spark, source)
+    star = Star.of(spark, source)
     basket = (star.order_items.where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
               .select("order_id", "product_id").distinct())
     n_orders = basket.select(F.count_distinct("order_id")).scalar()

@@ -82,6 +82,11 @@ class Star:
         self.landed = source if isinstance(source, Landed) else Landed(spark, source)
         self.calendar = calendar
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: str | Landed | Star) -> Star:
+        """``source`` itself if it is a star, such as a stored one; else the star of that source."""
+        return source if isinstance(source, Star) else cls(spark, source)
+
     # silver ---------------------------------------------------------------
     @cached_property
     def customers(self) -> DataFrame:

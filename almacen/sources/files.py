@@ -64,18 +64,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a text file (a CSV header), read from its start only."""
-    fs, p = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
-    finally:
-        stream.close()
-
-
 def delete_tree(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created (never a caller's input)."""
     fs, p = _fs(spark, path)

@@ -11,11 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from almacen.operators.quality import RuleViolation
-from almacen.plans import jobs
+from almacen.plans import jobs, reports
+from almacen.plans.incremental import refresh_dimensions, update_fact
 from almacen.plans.jobs import Layers
 from almacen.plans.model import DIM_PRODUCT_RULES, FEEDS, ORDERS
+from almacen.plans.star import Star
 from almacen.sources.tables import TableStore
 from almacen.streaming.merge import merge_stream
+from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
 SCHEMA = ("order_id bigint, customer_id bigint, fecha_pedido string, canal_venta string, "
@@ -194,3 +197,21 @@ def test_customer_check_counts_missing_and_repeated_keys(spark):
     with pytest.raises(RuleViolation) as broken:
         jobs.dim_customer_check(rows)
     assert broken.value.counts["customer_id_no_nulo"] == 1 and broken.value.counts["pk_cliente_unico"] > 0
+
+
+def test_fact_follows_changes_and_reports_read_the_stored_star(spark):
+    """Half the raw rows arrive after the first update; customers and products come late."""
+    source, folder = data_dir("sf0.001"), tempfile.mkdtemp(prefix="late-")
+    layers = jobs.scratch_layers(spark, "late")
+    for late in (False, True):
+        for name, feed in FEEDS.items():
+            raw = spark.read.parquet(f"{source}/{feed.raw_table}.parquet")
+            key = F.coalesce(F.pmod(F.xxhash64(feed.key), F.lit(2)), F.lit(0))
+            raw.where((key == 1) == F.lit(late)).write.mode("append").parquet(f"{folder}/{feed.raw_table}.parquet")
+            jobs.curate_from_folder(layers, feed, folder)
+        refresh_dimensions(layers)
+        fact = update_fact(layers)
+    assert_same_rows(fact.collect(), Star(spark, source).fact.collect(), "fact")
+    for report in (reports.sales_by_channel, reports.top_products_by_category):
+        assert_same_rows(report(spark, jobs.StoredStar(layers)).collect(), report(spark, source).collect(),
+                         report.__name__)

@@ -94,7 +94,7 @@ def test_forecast_back_test_beats_naive_forecast(spark):
 
 def test_recommendations_brute_force(spark):
     source = data_dir("sf0.001")
-    got = models.product_recommendations(spark, source, top=5, min_support=3)
+    got = models.product_recommendations(spark, source, top=5, neighbours=7, shrink=2.0)
     star = models.Star(spark, source)
     items = star.order_items.where("product_id is not null and order_id is not null").toPandas()
     orders = star.orders.select("order_id", "customer_id").toPandas()
@@ -102,22 +102,25 @@ def test_recommendations_brute_force(spark):
     n = basket.groupby("product_id").size()
     pairs = basket.merge(basket, on="order_id")
     pairs = pairs[pairs.product_id_x != pairs.product_id_y]
-    together = pairs.groupby(["product_id_x", "product_id_y"]).size()
-    rules = {(a, b): t / n[a] for (a, b), t in together.items() if t >= 3 and n[a] >= 3}
+    near = {}
+    for (a, b), t in pairs.groupby(["product_id_x", "product_id_y"]).size().items():
+        near.setdefault(a, []).append((-t / ((float(n[a]) * n[b]) ** 0.5 + 2.0), b))
+    near = {a: sorted(found)[:7] for a, found in near.items()}
     bought = items.merge(orders, on="order_id").dropna(subset=["customer_id"])
-    owned = bought.groupby("customer_id").product_id.apply(set)
     want = {}
-    for cust, prods in owned.items():
+    for cust, prods in bought.groupby("customer_id").product_id.apply(set).items():
         scores = {}
-        for (a, b), conf in rules.items():
-            if a in prods and b not in prods:
-                scores[b] = scores.get(b, 0.0) + conf
-        ranked = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
-        for i, (p, sc) in enumerate(ranked, 1):
-            want[(int(cust), i)] = (int(p), round(sc, 9))
-    have = {(r["customer_id"], r["rank"]): (r["product_id"], round(r["score"], 9))
-            for r in got.collect()}
-    assert have == want
+        for a in prods:
+            for closeness, b in near.get(a, []):
+                if b not in prods:
+                    scores[b] = scores.get(b, 0.0) - closeness
+        for i, score in enumerate(sorted(scores.values(), reverse=True)[:5], 1):
+            want[int(cust), i] = round(score, 9), scores
+    rows = got.collect()
+    assert {(r["customer_id"], r["rank"]): round(r["score"], 9) for r in rows} == {
+        k: score for k, (score, _) in want.items()}
+    # Scores that differ only by rounding may swap places, so each product is held against its own score.
+    assert all(abs(want[r["customer_id"], r["rank"]][1][r["product_id"]] - r["score"]) < 1e-9 for r in rows)
 
 
 def test_kmeans_segments_every_buyer(spark):
