@@ -1,9 +1,10 @@
 """Find credentials in texts and tell copied examples from owners' live ones.
 
 Patterns find candidate credentials.  Their hashes are then counted over the
-whole corpus: a value that several owners carry is an example that went
-around, while one that stays with a single owner looks live.  The plan holds
-DataFrame functions only.
+whole corpus: a value that several owners carry in texts of their own is an example
+that went around, while one that stays with a single owner looks live.  Copies
+of one document are one text, whoever holds them, so copying a document does
+not make its credential an example.  The plan holds DataFrame functions only.
 """
 
 from __future__ import annotations
@@ -25,6 +26,11 @@ SIGN = r"(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{32}"
 LIVE = "live"
 KINDS = [*(kind for kind, *_ in CREDENTIALS), LIVE]
 
+#: Words in a run, by which copies of a document are known.
+RUN = 5
+#: Each of these orders the runs of a text in another way; the first run in each order makes up its sketch.
+ORDERS = [(2 * i + 1) * 0x9E3779B97F4A7C15 % (1 << 63) for i in range(15)]
+
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
@@ -51,34 +57,70 @@ def _spans(text: Column, kind: int) -> Column:
     return F.aggregate(found, start, step, lambda done: done["spans"])
 
 
+def _sketch(text: Column, owner: Column) -> Column:
+    """One hash for each of ``ORDERS``; two texts agree in about the share of word runs they have in common.
+
+    A text of fewer than ``RUN`` words is too short to show that it was copied, so it counts as its owner's own.
+    """
+    words = F.split(F.trim(text), r"\s+")
+    runs = F.transform(F.array(words), lambda w: F.transform(
+        F.sequence(F.lit(1), F.size(w) - (RUN - 1)), lambda i: F.xxhash64(F.slice(w, i, RUN))))
+    firsts = F.transform(runs, lambda run: F.array(*[
+        F.array_min(F.transform(run, lambda x, order=order: x.bitwiseXOR(F.lit(order)))) for order in ORDERS]))
+    return F.when(F.size(words) >= RUN, firsts[0]).otherwise(F.array_repeat(F.xxhash64(owner), len(ORDERS)))
+
+
+def _examples(hits: DataFrame, spread: DataFrame, max_owners: int) -> DataFrame:
+    """The ``hash`` of each value that over ``max_owners`` owners carry in texts of their own.
+
+    The owner with the most texts around a value accounts for all copies of
+    them; each text that this owner lacks speaks for one more.  Most places
+    of the sketches must agree that these are too many for a live value.
+    """
+    shared = spread.where(F.col("owners") > max_owners).select("hash")
+    texts = (hits.select("hash", "owner", "sketch").distinct().join(shared, "hash")
+             .select("hash", "owner", F.posexplode("sketch").alias("place", "origin")).distinct())
+    lead = (texts.groupBy("hash", "place", "owner").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("hash", "place").agg(F.max("n").alias("lead")))
+    origins = (texts.select("hash", "place", "origin").distinct()
+               .groupBy("hash", "place").agg(F.count(F.lit(1)).alias("origins")))
+    return (lead.join(origins, ["hash", "place"]).groupBy("hash")
+            .agg(F.count_if(F.col("origins") - F.col("lead") + 1 > max_owners).alias("apart"))
+            .where(2 * F.col("apart") > len(ORDERS)).select("hash", F.lit(True).alias("example")))
+
+
 def scan(docs: DataFrame, owner: str, repository: str, max_owners: int = 1) -> DataFrame:
     """The credentials of every row of ``docs`` (doc_id, text and the two named columns).
 
     Returns doc_id, ``text_hash`` and ``spans``, an array of (start, kind,
     end, repositories, owners) in order of place and kind, for each distinct
-    pair of doc_id and text.  A value found with at most ``max_owners`` owners
-    gets a span of kind ``live`` besides; null owners count as one owner.
+    pair of doc_id and text.  A value found with at most ``max_owners`` owners,
+    not counting those that only hold copies of another's documents, gets a
+    span of kind ``live`` besides; null owners count as one owner.
     A null or empty text has no spans.
     """
     text = F.coalesce("text", F.lit(""))
     found = F.when(text.rlike(SIGN), F.concat(*[_spans(text, k) for k in range(len(CREDENTIALS))])).otherwise(
         F.array().cast(f"array<{SPAN}>"))
+    holder = F.coalesce(F.col(owner).cast("string"), F.lit(""))
     rows = kept(docs.select(
-        "doc_id", F.xxhash64(text).alias("text_hash"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
+        "doc_id", F.xxhash64(text).alias("text_hash"), holder.alias("owner"),
+        F.when(text.rlike(SIGN), _sketch(text, holder)).alias("sketch"),
         F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
         F.transform(found, lambda s: F.struct(
             s["start"], s["kind"], s["end"], F.length(s["value"]).alias("size"), F.sha2(s["value"], 256).alias("hash"))
         ).alias("found")))
-    hits = rows.where(F.size("found") > 0).select("doc_id", "text_hash", "owner", "repository", F.inline("found"))
+    hits = rows.where(F.size("found") > 0).select("doc_id", "text_hash", "owner", "repository", "sketch", F.inline("found"))
     # Each owner and repository counts once for a value, however many rows repeat it.
     spread = (hits.select("hash", "owner", "repository").distinct().groupBy("hash")
               .agg(F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners")))
+    spread = spread.join(_examples(hits, spread, max_owners), "hash", "left")
     own = F.struct("start", "kind", "end", "repositories", "owners")
     live = F.struct((F.col("end") - F.col("size")).alias("start"), F.lit(len(CREDENTIALS)).alias("kind"), "end",
                     "repositories", "owners")
     judged = (hits.join(spread, "hash")
               .select("doc_id", "text_hash", F.explode(F.when(
-                  F.col("owners") <= max_owners, F.array(own, live)).otherwise(F.array(own))).alias("span"))
+                  F.col("example").isNull(), F.array(own, live)).otherwise(F.array(own))).alias("span"))
               .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
               .agg(F.array_sort(F.collect_set("span")).alias("spans")))
     return (rows.select("doc_id", "text_hash").distinct()

@@ -3,12 +3,13 @@
 All credentials here are made up for the tests.
 """
 
+import random
 import re
 
 from pyspark.sql import functions as F
 
 from almacen.llm import secret_scan
-from tests.llm.corpus import DOCUMENTS, odd_texts, rows
+from tests.llm.corpus import DOCUMENTS, odd_texts, prose, rows
 
 KEY = "AKIA" + "Q7" * 8
 TEXTS = [
@@ -59,6 +60,19 @@ def test_only_live_values_are_blanked(spark):
     assert got[4]["text"] is None and got[5]["text"] == "token='[credential]' x" and got[6]["text"] == ""
 
 
+def test_copies_of_a_document_leave_its_credential_live(spark):
+    rng = random.Random(6)
+    one, *others = (prose(rng, words=80) for _ in range(8))
+    live, example, passage = " secret: onlyhere77 ", " secret: goesround88 ", prose(rng, words=12) + " secret: quoted9999 "
+    data = [(1, one + live, "en", "a", 0), (2, one + live, "en", "b", 0), (3, one + live + "edited", "en", "c", 0),
+            (4, others[0] + live, "en", "a", 0), (5, others[1] + example, "en", "a", 0),
+            (6, others[2] + example, "en", "b", 0), (7, others[3] + passage, "en", "a", 0),
+            (8, others[4] + passage + others[5], "en", "b", 0)]
+    got = {r["doc_id"]: [s["kind"] for s in r["spans"]]
+           for r in secret_scan.scan(spark.createDataFrame(data, DOCUMENTS), "source", "source").collect()}
+    assert got == {**{i: [0, 3] for i in range(1, 5)}, **{i: [0] for i in range(5, 9)}}
+
+
 def test_plan_runs_no_python(spark):
     docs = spark.createDataFrame(rows(TEXTS), DOCUMENTS)
     plan = secret_scan.scan(docs, "source", "source")._jdf.queryExecution().toString()
