@@ -25,10 +25,19 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, that with the least doc_id."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of each group of near duplicates, that with the least doc_id.
+
+    Rows are told apart by doc_id and text together, so documents without a
+    doc_id, or with one that another text has too, are kept like any other.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id").distinct()
+    first = (rows.select("doc_id", "_row").join(groups, "_row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+             .select(F.col("first.doc_id").alias("_first_id"), F.col("first._row").alias("_first_row")))
+    same = F.col("doc_id").eqNullSafe(F.col("_first_id")) & (F.col("_row") == F.col("_first_row"))
+    return rows.join(first, same, "left_semi").dropDuplicates(["doc_id", "_row"]).select(*docs.columns)
 
 
 def without_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,3 +28,12 @@ def test_stages_keep_clean_documents_and_apply_their_decisions(spark, tmp_path):
     assert set(seen["secret_scan"]) == set(seen["near_dedup"]) == set(seen["packing"])
     assert seen["secret_scan"][300]["text"].endswith("password=[credential]")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == docs.count()
+
+
+def test_documents_without_an_id_of_their_own_are_kept(spark):
+    rng = random.Random(3)
+    a, b, c, d = (prose(rng, "en", 90) for _ in range(4))
+    data = [(None, a, "en", "s", 0), (None, b, "en", "s", 0), (7, c, "en", "s", 0), (7, d, "en", "s", 0),
+            (None, c, "en", "s", 0), (7, d, "en", "s", 0), (9, a, "en", "s", 0)]
+    got = corpus_pipeline.one_of_each(spark, spark.createDataFrame(data, DOCUMENTS), "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in got) == sorted([(9, a), (0, b), (7, c), (7, d)])
