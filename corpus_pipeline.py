@@ -18,8 +18,13 @@ from almacen.session import run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the predicted language; texts without one (null or no letters) go."""
+    """Set ``lang`` to the predicted language; texts without one (null or no letters) go.
+
+    Where no labelled text is there to learn from, ``lang`` stays as it is.
+    """
     machines = language.fit(docs.where(~language.held_out(F.col("doc_id"))))
+    if machines is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     named = language.predict(docs, machines).where(F.col("lang_pred") != language.UNDETERMINED)
     return named.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 

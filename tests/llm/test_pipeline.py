@@ -37,3 +37,10 @@ def test_documents_without_an_id_of_their_own_are_kept(spark):
             (None, c, "en", "s", 0), (7, d, "en", "s", 0), (9, a, "en", "s", 0)]
     got = corpus_pipeline.one_of_each(spark, spark.createDataFrame(data, DOCUMENTS), "").collect()
     assert sorted((r["doc_id"] or 0, r["text"]) for r in got) == sorted([(9, a), (0, b), (7, c), (7, d)])
+
+
+def test_unlabelled_documents_keep_their_place(spark):
+    data = [(1, "Some words", None, "s", 10), (2, None, None, "s", None), (3, "12 34 ...", None, "s", 9),
+            (4, "日本語", None, "s", 3), (None, "été", None, None, 3)]
+    got = corpus_pipeline.known_language(spark, spark.createDataFrame(data, DOCUMENTS), "")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([data[0], data[3], data[4]], key=str)
