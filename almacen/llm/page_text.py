@@ -29,16 +29,25 @@ HIDDEN = frozenset("audio button canvas datalist head iframe math noscript objec
                    "template textarea title video".split())
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 ARTICLE = frozenset(("article", "main"))
-#: Words in a class, id or role that mark furniture.
+#: Words that mark furniture where a whole class, id or role consists of them.
 MARKS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary "
                   "consent contentinfo cookie cookies disqus footer form gdpr masthead menu modal nav navbar navigation "
                   "newsletter notice notices popup promo related search share sharing sidebar social sponsor sponsored "
                   "subscribe toolbar widget".split())
+#: Words that may stand beside them and only say where the furniture is.
+SPOTS = frozenset("bottom left main page right site top".split())
 WORD = re.compile(r"[a-z]+")
 #: Two pages that share this part of their undeclared lines are copies, which shows nothing about furniture.
 COPY = 0.8
 
-PLAIN, BODY, ASIDE = 0, 1, 2
+#: Lines that are WRAPPED are furniture too, but an article inside the wrapper is not.
+PLAIN, BODY, ASIDE, WRAPPED = 0, 1, 2, 3
+
+
+def marks_furniture(name: str) -> bool:
+    """Whether a class, id or role names furniture: ``site-footer`` does, ``has-sidebar`` does not."""
+    words = set(WORD.findall(name))
+    return bool(words & MARKS) and words <= MARKS | SPOTS
 
 
 class _Lines(HTMLParser):
@@ -59,8 +68,8 @@ class _Lines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         marked = tag not in ("html", "body") and any(
-            MARKS.intersection(WORD.findall((value or "").lower()))
-            for name, value in attrs if name in ("class", "id", "role"))
+            marks_furniture(word) for name, value in attrs if name in ("class", "id", "role")
+            for word in (value or "").lower().split())
         aside = marked or tag in FURNITURE and not (tag == "header" and self.kind == BODY)
         if tag not in INLINE or marked:
             self.end_line()
@@ -68,8 +77,12 @@ class _Lines(HTMLParser):
             return
         self.open.append((tag, self.kind, self.hidden))
         self.hidden = self.hidden or tag in HIDDEN
-        if self.kind != ASIDE:
-            self.kind = ASIDE if aside else BODY if tag in ARTICLE else self.kind
+        if aside and self.kind != ASIDE:
+            # A layout block or a form can hold the whole page; what is furniture inside an article stays so.
+            wrapper = self.kind != BODY and tag not in ARTICLE and (tag == "form" or tag not in FURNITURE)
+            self.kind = WRAPPED if wrapper else ASIDE
+        elif tag in ARTICLE and self.kind != ASIDE:
+            self.kind = BODY
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, -1, -1):

@@ -34,6 +34,14 @@ def test_declared_articles_lose_only_furniture():
     assert main_text(text_lines(html), []) == "A & B One two Three © four End <p>"
 
 
+def test_wrappers_do_not_hide_the_article():
+    for names in ('class="layout has-sidebar"', 'class="no-sidebar"', 'class="widget"', 'id="site-menu"'):
+        html = f"<body><div {names}><div class='ad'>Buy</div><article><p>Story<div class='share'>Send</div></article></div>"
+        assert main_text(text_lines(html), []) == "Story"
+    assert main_text(text_lines("<div class='has-sidebar'><p>Text</div><div class='main-menu'>Home</div>"), []) == "Text"
+    assert main_text(text_lines("<main>Text<div id='comments'><article>First!</article></div></main>"), []) == "Text"
+
+
 def page(i, body):
     return f"<html><body><div>Site name</div><div>Home | News</div><div>{body}</div><div>All rights {2000}</div></body></html>"
 
