@@ -3,9 +3,10 @@
 Pages are ordered by host and URL path, and each is held against the nearest
 page beside it.  Their text lines are aligned by longest common subsequence:
 what both pages show in the same order is the site's furniture, and is deleted.
-Markup has the last word where a page declares it.  Lines inside an article
-stay even if another page repeats them, since articles quote and copy each
-other; menus, adverts and the like go even if they are unique.
+Markup then corrects the result.  An article with a line of its own stays
+whole, since articles quote and copy each other, while one that another page
+repeats in full is a teaser and goes.  Menus, adverts and the like go even if
+they are unique, and so does what stands outside a page's <main>.
 """
 
 from __future__ import annotations
@@ -41,7 +42,9 @@ WORD = re.compile(r"[a-z]+")
 COPY = 0.8
 
 #: Lines that are WRAPPED are furniture too, but an article inside the wrapper is not.
-PLAIN, BODY, ASIDE, WRAPPED = 0, 1, 2, 3
+PLAIN, MAIN, ASIDE, WRAPPED = 0, 1, 2, 3
+#: Lines of the articles of a page have this kind and those above it, one for each article.
+FIRST_ARTICLE = 4
 
 
 def marks_furniture(name: str) -> bool:
@@ -59,6 +62,7 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, int, bool]] = []
         self.said: list[str] = []
         self.kind, self.hidden = PLAIN, False
+        self.next_article = FIRST_ARTICLE
 
     def end_line(self) -> None:
         line = " ".join("".join(self.said).split())
@@ -70,7 +74,8 @@ class _Lines(HTMLParser):
         marked = tag not in ("html", "body") and any(
             marks_furniture(word) for name, value in attrs if name in ("class", "id", "role")
             for word in (value or "").lower().split())
-        aside = marked or tag in FURNITURE and not (tag == "header" and self.kind == BODY)
+        inside = self.kind == MAIN or self.kind >= FIRST_ARTICLE
+        aside = marked or tag in FURNITURE and not (tag == "header" and inside)
         if tag not in INLINE or marked:
             self.end_line()
         if tag in VOID:
@@ -79,10 +84,13 @@ class _Lines(HTMLParser):
         self.hidden = self.hidden or tag in HIDDEN
         if aside and self.kind != ASIDE:
             # A layout block or a form can hold the whole page; what is furniture inside an article stays so.
-            wrapper = self.kind != BODY and tag not in ARTICLE and (tag == "form" or tag not in FURNITURE)
+            wrapper = not inside and tag not in ARTICLE and (tag == "form" or tag not in FURNITURE)
             self.kind = WRAPPED if wrapper else ASIDE
-        elif tag in ARTICLE and self.kind != ASIDE:
-            self.kind = BODY
+        elif tag == "article" and self.kind < FIRST_ARTICLE and self.kind != ASIDE:
+            self.kind = self.next_article
+            self.next_article += 1
+        elif tag == "main" and self.kind in (PLAIN, WRAPPED):
+            self.kind = MAIN
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, -1, -1):
@@ -150,16 +158,23 @@ def nearness(a: tuple[str, str], b: tuple[str, str]) -> int:
 
 
 def main_text(lines: list[tuple[str, int]], others: list[list[tuple[str, int]]]) -> str:
-    """The text left of ``lines`` after comparing them with other pages, nearest first."""
-    if any(kind == BODY for _, kind in lines):
-        return " ".join(line for line, kind in lines if kind == BODY)
-    open_lines = [line for line, kind in lines if kind == PLAIN]
+    """The text left of ``lines`` after comparing them with other pages, nearest first.
+
+    A page with nothing to compare keeps only what it declares as its main
+    part or as articles, if that is most of its text.
+    """
+    rows = [(line, kind) for line, kind in lines if kind not in (ASIDE, WRAPPED)]
+    declared = any(kind == MAIN for _, kind in rows)
     for other in others:
-        shared = common(open_lines, [line for line, kind in other if kind == PLAIN])
-        if len(shared) < COPY * len(open_lines):
-            open_lines = [line for i, line in enumerate(open_lines) if i not in shared]
+        shared = common([line for line, _ in rows], [line for line, kind in other if kind not in (ASIDE, WRAPPED)])
+        if len(shared) < COPY * len(rows):
+            whole = {kind for i, (_, kind) in enumerate(rows) if i not in shared and kind >= FIRST_ARTICLE}
+            rows = [row for i, row in enumerate(rows) if i not in shared or row[1] in whole]
             break
-    return " ".join(open_lines)
+    else:
+        declared = declared or 2 * sum(len(line) for line, kind in rows if kind != PLAIN) > sum(
+            len(line) for line, _ in rows)
+    return " ".join(line for line, kind in rows if kind != PLAIN or not declared)
 
 
 def site_and_path(url: str | None) -> tuple[str, str]:

@@ -57,6 +57,17 @@ def test_shared_lines_go_where_nothing_is_declared(spark):
     assert extract(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_pages_with_declared_parts_are_compared_too():
+    def teasers(body):
+        return text_lines(f"<div>Site</div><article>Read this</article><article>Or that</article><div>{body}</div>")
+
+    assert main_text(teasers("The story<p>and its end"), [teasers("Another")]) == "The story and its end"
+    inside = [text_lines(f"<p>Old {x}</p><main><p>Share this page</p><p>Story {x}</p><p>End {x}</p></main>") for x in "ab"]
+    assert main_text(inside[0], inside[1:]) == "Story a End a"
+    quoting = [text_lines(f"<div>Site</div><article><p>Story {x}</p><p>A quote</p></article>") for x in "ab"]
+    assert main_text(quoting[0], quoting[1:]) == "Story a A quote"
+
+
 def test_copies_do_not_delete_each_other():
     lines = text_lines("<p>One</p><p>Two</p><p>Three</p>")
     assert main_text(lines, [lines, text_lines("<p>One</p><p>Other</p>")]) == "Two Three"
