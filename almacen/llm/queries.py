@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almacen.llm import (byte_bpe, fingerprints, language, packing, page_text, secret_scan, sequence_files, sharding,
-                         simhash, top_products)
+from almacen.llm import (alignment, byte_bpe, collocations, fingerprints, language, license_scan, packing, page_text,
+                         secret_scan, sequence_files, sharding, simhash, top_products)
 from almacen.llm.store import table
 from almacen.llm.word_ids import vocabulary_text
 from almacen.session import run_dir
 
 SHARDS = 8
+#: Key phrases of the licences whose every place is reported.
+LICENSES = ("under the mit license", "apache license version 2", "cc by nc")
 
 
 def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,3 +84,33 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the bytes they decode to."""
     return byte_bpe.encoded_digests(table(spark, folder, "documents"), byte_bpe.rank_file())
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language that exceed chance the most, among those found 100 times or more."""
+    return collocations.collocations(collocations.frequent_phrases(table(spark, folder, "documents")))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common its links are."""
+    stored = alignment.write_postings(
+        table(spark, folder, "documents"), *alignment.vocabularies(), run_dir(spark, "alignment"))
+    return alignment.align(stored).select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+        F.col("groups").alias("groups_sha256"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences named in every document, and the places of three common notices."""
+    found = license_scan.scan(table(spark, folder, "documents"))
+    base = F.filter("notices", lambda notice: notice["phrase"].isin(*LICENSES))
+
+    def labels(notices: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda notice: notice["label"]))), ",")
+
+    return found.withColumn("base", base).select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min("base")["start"].cast("long").alias("first_word"),
+        F.array_max("base")["start"].cast("long").alias("last_word"), labels(F.col("base")).alias("base_labels"),
+        labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda notice: notice["share"])), F.lit(0.0)).alias("score"))
