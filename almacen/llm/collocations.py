@@ -1,16 +1,16 @@
 """Phrases whose words stand together more often than chance, by Toivonen's sampling.
 
-Phrases that are frequent in a sample of the texts are proposed.  One pass over
-all texts then counts, exactly, every proposed phrase and the negative border:
-phrases that were not proposed although everything inside them was.  A frequent
-phrase on the border is a failure of the sample.  It opens longer phrases that
-this pass has not counted; an expansion pass counts all that the failures open,
-at every length, which closes the search.
-Any sample gives the same result; a poor one only costs more counting.
+Phrases that are frequent in a sample of the texts are proposed.  A pass over
+all texts counts every proposed phrase and the negative border: phrases that
+were not proposed although everything inside them was.  A frequent phrase on
+the border is a failure of the sample, for it may open longer phrases that are
+not counted yet.  An expansion pass counts whatever the failures open, at every
+length, which closes the search, and spells out all frequent phrases.
 
 Proposed and frequent phrases reach the tasks as bitmaps of their hashes, of
-fixed size however many there are.  A phrase that is let through by chance is
-counted like any other, so counts stay exact.
+fixed size however many there are.  The first pass counts hashes; a phrase that
+gets through by chance is counted by its words in the second one, so results
+are exact and the same for any sample.  A poor sample only costs more counting.
 """
 
 from __future__ import annotations
@@ -31,93 +31,105 @@ BREAK = b"\xff"
 #: A-Z to a-z; the characters that end a piece to the break.
 PLAIN = bytes(0xFF if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Text bytes that a task counts at a time.
-CHUNK = 12_000_000
+CHUNK = 8_000_000
 #: Bits of a phrase bitmap, as a power of two.
 FILTER_BITS = 27
 BUCKET = 8 * 4096
-COUNTS = "lang string, size int, phrase binary, a long, bit long, border boolean"
 
 
 class PhraseSet:
     """A bitmap of phrase hashes: holds every phrase put in, and few others."""
 
-    def __init__(self, phrases: DataFrame):
-        """``phrases`` has a column ``bit``."""
-        place = F.col("bit") + 1
-        parts = phrases.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+    def __init__(self, hashes: DataFrame):
+        """``hashes`` has a column ``hash``."""
+        place = F.shiftrightunsigned("hash", 64 - FILTER_BITS) + 1
+        parts = hashes.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
             F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
         bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
         for part in parts:
             at = (part["bucket"] - 1) * BUCKET // 8
             bits[at:at + BUCKET // 8] = np.frombuffer(part["bits"], np.uint8)
-        self.bits = phrases.sparkSession.sparkContext.broadcast(bits)
+        self.bits = hashes.sparkSession.sparkContext.broadcast(bits)
 
-    def holds(self, bit: np.ndarray) -> np.ndarray:
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        bit = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
         return (self.bits.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _bit(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-
-
 def _longer(prefix: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Hashes of phrases from those of all words but the last, and of the last."""
     mixed = (prefix ^ (prefix >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + last
     return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
 
 
-def _counted(lang: str, blob: bytes, longest: int, proposed: PhraseSet | None,
-             frequent: PhraseSet | None) -> Iterator[tuple]:
-    """(size, phrases, counts, bits, border) of the phrases to count in ``blob``, for each size.
+class _Words:
+    """The words of texts in one language by number; number 0 is the break between pieces."""
 
-    Without ``proposed`` that is every phrase; with it, the proposed ones and
-    their border; with ``frequent`` too, the phrases that this pass left open.
-    Phrases are given as the words' places in ``blob`` and its words.
-    """
-    numbers: defaultdict[bytes, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    numbers[BREAK]
-    tokens = blob.translate(PLAIN).replace(BREAK, b" \xff ").split()
-    ids = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
-    del tokens
-    words = list(numbers)
-    seed = xxhash.xxh64_intdigest(lang.encode())
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))
-    counts = np.bincount(ids, minlength=len(words))
-    bits = _bit(hashes)
-    known = proposed.holds(bits) if proposed else np.ones(len(words), bool)
-    good = frequent.holds(bits) if frequent else None
-    if frequent is None:
-        yield 1, [words[1:]], counts[1:], bits[1:], ~known[1:]
+    def __init__(self, lang: str, blob: bytes):
+        numbers: defaultdict[bytes, int] = defaultdict()
+        numbers.default_factory = numbers.__len__
+        numbers[BREAK]
+        tokens = blob.translate(PLAIN).replace(BREAK, b" \xff ").split()
+        self.ids = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
+        self.words = list(numbers)
+        seed = xxhash.xxh64_intdigest(lang.encode())
+        self.hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.words), np.uint64, len(self.words))
+        self.counts = np.bincount(self.ids, minlength=len(self.words))
+
+    def spelled(self, places: np.ndarray, size: int) -> list[bytes]:
+        """The phrases of ``size`` words at ``places``."""
+        return list(map(b" ".join, zip(*[map(self.words.__getitem__, self.ids[places + i].tolist()) for i in range(size)])))
+
+    def longer(self, phrase: np.ndarray, hashes: np.ndarray, take: np.ndarray, size: int) -> tuple:
+        """First place, number at each place of ``take``, hash and count of the phrases of ``size`` words there.
+
+        ``phrase`` numbers the phrases one word shorter, which have ``hashes``.
+        """
+        made, first, inverse, counts = np.unique(phrase[take] * len(self.words) + self.ids[take + size - 1],
+                                                 return_index=True, return_inverse=True, return_counts=True)
+        prefix, last = np.divmod(made, len(self.words))
+        return take[first], inverse, _longer(hashes[prefix], self.hashes[last]), counts
+
+
+def _spread(n: int, take: np.ndarray, values: np.ndarray) -> np.ndarray:
+    out = np.zeros(n, values.dtype)
+    out[take] = values
+    return out
+
+
+def _border(texts: _Words, longest: int, proposed: PhraseSet | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes and counts of all proposed phrases and their border; of all phrases if none are proposed."""
+    yield texts.hashes[1:], texts.counts[1:]
+    known = proposed.holds(texts.hashes) if proposed else np.ones(len(texts.words), bool)
     known[0] = False
-    known = known[ids]
-    if good is not None:
-        good[0] = False
-        good = good[ids]
-    phrase, phrase_hashes = ids, hashes
+    phrase, hashes, known = texts.ids, texts.hashes, known[texts.ids]
+    for size in range(2, longest + 1):
+        take = np.flatnonzero(known[:-1] & known[1:])
+        if not len(take):
+            return
+        _, inverse, hashes, counts = texts.longer(phrase, hashes, take, size)
+        yield hashes, counts
+        inside = proposed.holds(hashes)[inverse] if proposed else np.ones(len(take), bool)
+        phrase, known = _spread(len(known) - 1, take, inverse), _spread(len(known) - 1, take, inside)
+
+
+def _opened(texts: _Words, longest: int, proposed: PhraseSet, frequent: PhraseSet) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
+    """Size, words and counts of the frequent phrases and of those that the border's failures open."""
+    known, good = proposed.holds(texts.hashes), frequent.holds(texts.hashes)
+    known[0] = good[0] = False
+    yield 1, [texts.words[i] for i in np.flatnonzero(good)], texts.counts[good]
+    phrase, hashes, known, good = texts.ids, texts.hashes, known[texts.ids], good[texts.ids]
     for size in range(2, longest + 1):
-        count = known[:-1] & known[1:]
-        take = np.flatnonzero(count if good is None else count | (good[:-1] & good[1:]))
+        take = np.flatnonzero(good[:-1] & good[1:])
         if not len(take):
             return
-        made, first, inverse, counts = np.unique(
-            phrase[take] * len(words) + ids[take + size - 1], return_index=True, return_inverse=True, return_counts=True)
-        prefix, last = np.divmod(made, len(words))
-        phrase_hashes = _longer(phrase_hashes[prefix], hashes[last])
-        bits, first = _bit(phrase_hashes), take[first]
-        before = count[first]
-        inside = before & proposed.holds(bits) if proposed else before
-        chosen = ~before if frequent else slice(None)
-        places = first[chosen]
-        yield (size, [list(map(words.__getitem__, ids[places + i].tolist())) for i in range(size)] if proposed else None,
-               counts[chosen], bits[chosen], ~inside[chosen])
-        known = np.zeros(len(count), bool)
-        known[take] = inside[inverse]
-        if good is not None:
-            good = np.zeros(len(count), bool)
-            good[take] = np.where(before, frequent.holds(bits), True)[inverse]
-        phrase = np.zeros(len(count), np.int64)
-        phrase[take] = inverse
+        first, inverse, hashes, counts = texts.longer(phrase, hashes, take, size)
+        counted = known[first] & known[first + 1]
+        chosen = ~counted | frequent.holds(hashes)
+        yield size, texts.spelled(first[chosen], size), counts[chosen]
+        n = len(good) - 1
+        phrase, good = _spread(n, take, inverse), _spread(n, take, chosen[inverse])
+        known = _spread(n, take, (counted & proposed.holds(hashes))[inverse])
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -135,39 +147,32 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     yield from ((name, BREAK.join(texts)) for name, texts in waiting.items())
 
 
-def _count(docs: DataFrame, longest: int, proposed: PhraseSet, frequent: PhraseSet | None = None) -> DataFrame:
-    """Exact counts of the phrases that the sets leave to count, with a row of size 0 for all words."""
+def _frequent(docs: DataFrame, longest: int, least: int, proposed: PhraseSet | None = None) -> PhraseSet:
+    """The phrases among ``proposed`` and their border that stand ``least`` times or more in ``docs``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, blob in _chunks(batches):
-            total = 0
-            for size, words, counts, bits, border in _counted(lang, blob, longest, proposed, frequent):
-                total += int(counts.sum()) if size == 1 else 0
-                yield _rows(lang, size, list(map(b" ".join, zip(*words))), counts, bits, border)
-            if frequent is None:
-                yield _rows(lang, 0, [b""], np.array([total]), np.zeros(1, np.int64), np.zeros(1, bool))
+            for hashes, counts in _border(_Words(lang, blob), longest, proposed):
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts.astype(np.int32))],
+                                                 names=["hash", "a"])
 
-    return docs.mapInArrow(run, COUNTS).groupBy("lang", "size", "phrase").agg(
-        F.sum("a").alias("a"), F.max("bit").alias("bit"), F.bool_or("border").alias("border"))
-
-
-def _rows(lang: str, size: int, phrases: list[bytes], counts: np.ndarray, bits: np.ndarray,
-          border: np.ndarray) -> pa.RecordBatch:
-    n = len(phrases)
-    return pa.RecordBatch.from_arrays(
-        [pa.repeat(pa.scalar(lang, pa.string()), n), pa.repeat(pa.scalar(size, pa.int32()), n),
-         pa.array(phrases, pa.binary()), pa.array(counts, pa.int64()), pa.array(bits), pa.array(border)],
-        names=["lang", "size", "phrase", "a", "bit", "border"])
+    return PhraseSet(docs.mapInArrow(run, "hash long, a int").groupBy("hash").agg(F.sum("a").alias("a"))
+                     .where(F.col("a") >= least))
 
 
-def _propose(sample: DataFrame, longest: int, least: int) -> PhraseSet:
-    """The phrases shorter than ``longest`` that stand ``least`` times or more in the sample."""
+def _spelled(docs: DataFrame, longest: int, proposed: PhraseSet, frequent: PhraseSet) -> DataFrame:
+    """Exact counts of the phrases of ``_opened``, with a row of size 0 for all words of a language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, blob in _chunks(batches):
-            for _, _, counts, bits, _ in _counted(lang, blob, longest - 1, None, None):
-                yield pa.RecordBatch.from_arrays([pa.array(bits), pa.array(counts, pa.int64())], names=["bit", "a"])
+            texts = _Words(lang, blob)
+            found = [(0, [b""], np.array([texts.counts[1:].sum()])), *_opened(texts, longest, proposed, frequent)]
+            for size, phrases, counts in found:
+                n = len(phrases)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(pa.scalar(lang, pa.string()), n), pa.repeat(pa.scalar(size, pa.int32()), n),
+                     pa.array(phrases, pa.binary()), pa.array(counts, pa.int64())], names=["lang", "size", "phrase", "a"])
 
-    return PhraseSet(sample.mapInArrow(run, "bit long, a long").groupBy("bit").agg(F.sum("a").alias("a"))
-                     .where(F.col("a") >= least))
+    return docs.mapInArrow(run, "lang string, size int, phrase binary, a long").groupBy("lang", "size", "phrase").agg(
+        F.sum("a").alias("a"))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, share: float = 1 / 16) -> DataFrame:
@@ -179,13 +184,9 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, sh
     language reads as ``und``.  ``share`` of the rows make up the sample.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    proposed = _propose(docs.sample(share, seed=1), longest, max(2, round(min_count * share / 2)))
-    enough = (F.col("a") >= min_count) | (F.col("size") == 0)
-    found = kept(_count(docs, longest, proposed).where(enough))
-    if found.where(F.col("border") & F.col("size").between(1, longest - 1)).limit(1).count():
-        # This pass counts whatever the failures open, at all lengths, so it leaves nothing open.
-        found = found.unionByName(kept(_count(docs, longest, proposed, PhraseSet(found.where("size > 0"))).where(enough)))
-    return found.select("lang", "size", F.col("phrase").cast("string").alias("phrase"), "a")
+    proposed = _frequent(docs.sample(share, seed=1), longest - 1, max(2, round(min_count * share / 2)))
+    counted = _spelled(docs, longest, proposed, _frequent(docs, longest, min_count, proposed))
+    return kept(counted.where((F.col("a") >= min_count) | (F.col("size") == 0)).withColumn("phrase", F.col("phrase").cast("string")))
 
 
 def _exact(name: str) -> Column:
