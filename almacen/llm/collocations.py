@@ -32,6 +32,8 @@ BREAK = b"\xff"
 PLAIN = bytes(0xFF if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Text bytes that a task counts at a time.
 CHUNK = 8_000_000
+#: Distinct phrases a task adds up before it hands them on.
+HELD = 500_000
 #: Bits of a phrase bitmap, as a power of two.
 FILTER_BITS = 27
 BUCKET = 8 * 4096
@@ -161,15 +163,26 @@ def _frequent(docs: DataFrame, longest: int, least: int, proposed: PhraseSet | N
 
 def _spelled(docs: DataFrame, longest: int, proposed: PhraseSet, frequent: PhraseSet) -> DataFrame:
     """Exact counts of the phrases of ``_opened``, with a row of size 0 for all words of a language."""
+    def rows(found: dict[tuple[str, int], dict[bytes, int]]) -> Iterator[pa.RecordBatch]:
+        for (lang, size), counts in found.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(pa.scalar(lang, pa.string()), len(counts)), pa.repeat(pa.scalar(size, pa.int32()), len(counts)),
+                 pa.array(counts, pa.binary()), pa.array(counts.values(), pa.int64())], names=["lang", "size", "phrase", "a"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Frequent phrases come back in every chunk, so a task adds them up before it hands them on.
+        found = defaultdict(lambda: defaultdict(int))
         for lang, blob in _chunks(batches):
             texts = _Words(lang, blob)
-            found = [(0, [b""], np.array([texts.counts[1:].sum()])), *_opened(texts, longest, proposed, frequent)]
-            for size, phrases, counts in found:
-                n = len(phrases)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(pa.scalar(lang, pa.string()), n), pa.repeat(pa.scalar(size, pa.int32()), n),
-                     pa.array(phrases, pa.binary()), pa.array(counts, pa.int64())], names=["lang", "size", "phrase", "a"])
+            found[lang, 0][b""] += int(texts.counts[1:].sum())
+            for size, phrases, counts in _opened(texts, longest, proposed, frequent):
+                own = found[lang, size]
+                for phrase, count in zip(phrases, counts.tolist()):
+                    own[phrase] += count
+            if sum(map(len, found.values())) > HELD:
+                yield from rows(found)
+                found.clear()
+        yield from rows(found)
 
     return docs.mapInArrow(run, "lang string, size int, phrase binary, a long").groupBy("lang", "size", "phrase").agg(
         F.sum("a").alias("a"))

@@ -60,6 +60,7 @@ def test_small_chunks_and_extra_columns_change_nothing(spark, monkeypatch):
     docs = mixed(80)
     frame = spark.createDataFrame([(*row, 1, "x") for row in docs], DOCUMENTS + ", size int, phrase string")
     monkeypatch.setattr(collocations, "CHUNK", 500)
+    monkeypatch.setattr(collocations, "HELD", 50)
     got = collocations.frequent_phrases(frame, min_count=4, longest=3)
     found, totals = counted(docs, 3)
     want = [(lang, len(p), " ".join(p), a) for lang, counts in found.items() for p, a in counts.items() if a >= 4]
