@@ -13,6 +13,8 @@ tables, dimensions and the fact.
 
 from __future__ import annotations
 
+import re
+
 WS = r"^\s+|\s+$"
 
 
@@ -630,3 +632,29 @@ SELECT count(*) FILTER (WHERE wm IS NOT NULL
                           AND CAST(CAST(event_time AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) <= wm)
        AS dropped_late
 FROM ev JOIN wm USING (landed_at)"""
+
+
+# Every fact line with the last customer version and list price that began by the end of its order's day.
+SALES_AS_SOLD_SQL = PRELUDE + f"""
+, customer AS ({_versions('(SELECT * FROM chk_customers WHERE len(reasons) = 0)', 'customer_id', C_COLS)}),
+product AS ({_versions('(SELECT * FROM chk_products WHERE len(reasons) = 0)', 'product_id', P_COLS)}),
+sold AS (SELECT fact.*, fecha_pedido, CAST(fecha_pedido + INTERVAL 1 DAY AS TIMESTAMP) AS day_end
+         FROM fact LEFT JOIN cur_orders USING (order_id))
+SELECT order_item_id, order_id, s.fecha_pedido, customer_key, c.segmento, c.pais, product_key,
+       s.precio_unitario, p.precio_unitario AS list_price, s.precio_unitario - p.precio_unitario AS price_gap
+FROM sold s
+ASOF LEFT JOIN customer c ON s.customer_key = c.customer_id AND s.day_end > c.audit_timestamp
+ASOF LEFT JOIN product p ON s.product_key = p.product_id AND s.day_end > p.audit_timestamp"""
+
+# The fact over rows landed before 2026 and over all rows, per order month.
+RESTATED_SALES_SQL = f"""
+WITH closed AS ({re.sub(r"FROM (landed_[a-z_]+)", r"FROM (SELECT * FROM \1 WHERE landed_at < TIMESTAMPTZ '2026-01-01 00:00:00+00') \1",
+                        FACT_SALES_SQL)}),
+now AS ({FACT_SALES_SQL}),
+lines AS (SELECT *, 0 AS n FROM closed UNION ALL SELECT *, 1 AS n FROM now)
+SELECT date_key // 10000 AS anio, date_key // 100 % 100 AS num_mes,
+       count(*) FILTER (n = 0) AS lines_closed, count(*) FILTER (n = 1) AS lines_now,
+       coalesce(sum(cantidad) FILTER (n = 0), 0) AS units_closed, coalesce(sum(cantidad) FILTER (n = 1), 0) AS units_now,
+       coalesce(sum(monto_total) FILTER (n = 0), 0) AS revenue_closed,
+       coalesce(sum(monto_total) FILTER (n = 1), 0) AS revenue_now, revenue_now - revenue_closed AS restated
+FROM lines GROUP BY ALL"""

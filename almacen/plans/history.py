@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from almacen.operators.asof import with_entry_in_force
 from almacen.operators.history import validity_periods, versions
 from almacen.plans import curated
 from almacen.plans.model import CUSTOMERS, ORDERS, PRODUCTS
+from almacen.plans.star import Star
 from almacen.sources.landed import Landed
 
 CUSTOMER_ATTRIBUTES = ["nombre", "apellido", "email", "ciudad", "pais", "fecha_registro",
@@ -54,3 +56,19 @@ def order_status_transitions(spark: SparkSession, source: str) -> DataFrame:
     return moves.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders"),
         F.avg(hours).alias("avg_hours"))
+
+
+def sales_as_sold(spark: SparkSession, source: str) -> DataFrame:
+    """Every line of the sales fact with the segment, country and list price of its order's day.
+
+    Later changes of a customer or a price leave past sales as they were sold.
+    """
+    lines = Star(spark, source).sales_lines.select(
+        "order_item_id", "order_id", "fecha_pedido", "customer_key", "product_key", "precio_unitario")
+    prices = product_price_history(spark, source).select(
+        "product_id", "changed_at", F.col("precio_unitario").alias("list_price"))
+    lines = with_entry_in_force(lines, "customer_key", "fecha_pedido", customer_history_scd2(spark, source),
+                                "customer_id", "valid_from", ["segmento", "pais"])
+    lines = with_entry_in_force(lines, "product_key", "fecha_pedido", prices, "product_id", "changed_at", ["list_price"])
+    return lines.select("order_item_id", "order_id", "fecha_pedido", "customer_key", "segmento", "pais", "product_key",
+                        "precio_unitario", "list_price", (F.col("precio_unitario") - F.col("list_price")).alias("price_gap"))

@@ -15,11 +15,14 @@ from almacen.plans.model import (CALENDAR_END, CALENDAR_START, CUSTOMERS, DIM_PR
                                  FACT_RULES, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed)
 from almacen.plans.star import (Star, dim_customers_of, dim_date, dim_products_of)
 from almacen.session import run_dir
+from almacen.sources.keyed import KeyedStore
 from almacen.sources.landed import read_landed
 from almacen.sources.tables import TableStore
 from almacen.streaming.merge import merge_stream, raw_file_stream
 
 GOLD_PROPERTIES = {"quality": "gold"}
+#: Lines of the fact are replaced one by one; the one written last counts.
+FACT_KEY = {"key": "order_item_id", "sequence": None}
 COMMENTS = {
     "dim_customers": "Customer dimension: one checked row per current customer.",
     "dim_products": "Product dimension: one checked row per current product.",
@@ -37,8 +40,9 @@ class Layers:
         self.spark = spark
         self.root = root.rstrip("/")
         self.raw = TableStore(spark, f"{self.root}/{raw}", raw)
-        self.silver = TableStore(spark, f"{self.root}/{silver}", silver)
-        self.gold = TableStore(spark, f"{self.root}/{gold}", gold)
+        updates = f"{self.root}/_updates"
+        self.silver = KeyedStore(spark, f"{self.root}/{silver}", silver, updates)
+        self.gold = KeyedStore(spark, f"{self.root}/{gold}", gold, updates)
         self.quarantine = TableStore(spark, f"{self.root}/{quarantine}", quarantine)
 
     def checkpoint(self, flow: str) -> str:
@@ -150,7 +154,7 @@ def publish_fact(layers: Layers) -> DataFrame:
     """Publish fact_sales from the stored silver tables and dimensions."""
     fact = StoredStar(layers).fact
     return layers.gold.publish(fact, "fact_sales", COMMENTS["fact_sales"], GOLD_PROPERTIES,
-                               rules=FACT_RULES)
+                               rules=FACT_RULES, meta=FACT_KEY)
 
 
 # --- query entry points: (spark, source folder) -> DataFrame ---------------------

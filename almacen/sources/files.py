@@ -33,6 +33,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the ``.json`` files in ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isFile()]
+    return sorted(name for name in names if name.endswith(".json"))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file atomically: write a sibling, then rename."""
     jvm = spark.sparkContext._jvm

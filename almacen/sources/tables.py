@@ -1,7 +1,7 @@
 """Published tables: whole-table replacement that readers see atomically.
 
 Each publish writes the new contents to a fresh version folder
-``<root>/<name>/v=<seq>-<token>``, checks the rules over the *written*
+``<root>/<name>/v=<number>-<token>``, checks the rules over the *written*
 files (so the check and the table see exactly the same rows, without
 caching the input), and only then switches the catalog entry to the new
 folder with ``ALTER TABLE ... SET LOCATION``, a single metadata change.
@@ -10,7 +10,7 @@ leaves the old version in place and removes the folder it just wrote.
 A ``_published`` marker in the version folder lets a new session (or a new
 application with its own catalog) find the current version again.
 
-Limits: one writer per table, and no transaction across tables.
+Limits: one writer per table.  ``keyed.Update`` commits many tables together.
 """
 
 from __future__ import annotations
@@ -26,6 +26,13 @@ from almacen.operators.quality import Rule, enforce
 from almacen.sources import files
 
 MARKER = "_published"
+#: Version folders that this process has written; only these may be removed again.
+_made: set[str] = set()
+
+
+def number_of(path: str) -> int:
+    """The number of a version or change folder."""
+    return int(path.rpartition("/")[2].split("=")[1].split("-")[0])
 
 
 class TableStore:
@@ -43,16 +50,50 @@ class TableStore:
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _versions(self, name: str) -> list[str]:
-        return [d for d in files.list_dirs(self.spark, self.folder(name)) if d.startswith("v=")]
+    def _folders(self, name: str) -> list[str]:
+        """Folders of whole versions (``v=``) and of changes (``d=``), complete or not."""
+        return [f"{self.folder(name)}/{d}" for d in files.list_dirs(self.spark, self.folder(name)) if d[:2] in ("v=", "d=")]
+
+    def _written(self, name: str, kind: str) -> list[str]:
+        """Complete folders of one kind that readers may see, oldest first."""
+        found = []
+        for path in self._folders(name):
+            if path.rpartition("/")[2].startswith(f"{kind}="):
+                text = files.read_text(self.spark, f"{path}/{MARKER}")
+                if text is not None and self._shown(json.loads(text or "{}")):
+                    found.append(path)
+        return found
+
+    def _shown(self, meta: dict) -> bool:
+        return True
+
+    def _marked(self, meta: dict) -> dict:
+        return meta
+
+    def versions(self, name: str) -> list[str]:
+        """Folders of the stored whole versions, oldest first."""
+        return self._written(name, "v")
 
     def current_path(self, name: str) -> str | None:
         """Folder of the latest published version, or None."""
-        for d in reversed(self._versions(name)):
-            path = f"{self.folder(name)}/{d}"
-            if files.exists(self.spark, f"{path}/{MARKER}"):
-                return path
-        return None
+        return (self.versions(name) or [None])[-1]
+
+    def read_version(self, path: str) -> DataFrame:
+        """The contents of one of ``versions``, as they were published."""
+        meta = json.loads(files.read_text(self.spark, f"{path}/{MARKER}"))
+        return self.spark.read.schema(T.StructType.fromJson(json.loads(meta["schema"]))).parquet(path)
+
+    def drop_old(self, name: str, keep: int = 1) -> list[str]:
+        """Delete versions and changes that the last ``keep`` versions do not need.
+
+        Call it when nobody reads them any more.  Only folders that this process
+        wrote are deleted; those of earlier runs are returned.
+        """
+        first = number_of(self.versions(name)[-keep:][0])
+        old = [path for path in self._folders(name) if number_of(path) < first]
+        for path in _made.intersection(old):
+            files.delete_tree(self.spark, path)
+        return sorted(set(old) - _made)
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -110,11 +151,24 @@ class TableStore:
     def publish(self, df: DataFrame, name: str, comment: str = "",
                 properties: dict[str, str] | None = None,
                 rules: Sequence[Rule] = (),
-                check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+                check: Callable[[DataFrame], None] | None = None,
+                meta: dict | None = None) -> DataFrame:
         """Replace table ``name`` with ``df`` after ``rules`` (and ``check``) pass."""
-        properties = dict(properties or {})
-        seq = len(self._versions(name)) + 1
-        path = f"{self.folder(name)}/v={seq:08d}-{uuid.uuid4().hex[:8]}"
+        self._write(df, name, "v", rules, check,
+                    {"comment": comment, "properties": dict(properties or {})} | (meta or {}))
+        self._show(name)
+        return self.read(name)
+
+    def _show(self, name: str) -> None:
+        path, schema, meta = self._latest(name)
+        self._point(name, path, meta["comment"], meta["properties"], schema)
+
+    def _write(self, df: DataFrame, name: str, kind: str, rules: Sequence[Rule],
+               check: Callable[[DataFrame], None] | None, meta: dict) -> None:
+        """Write ``df`` to a new folder and mark it complete if it passes the checks."""
+        number = max(map(number_of, self._folders(name)), default=0) + 1
+        path = f"{self.folder(name)}/{kind}={number:08d}-{uuid.uuid4().hex[:8]}"
+        _made.add(path)
         df.write.mode("errorifexists").parquet(path)
         written = self.spark.read.schema(df.schema).parquet(path)
         try:
@@ -125,10 +179,7 @@ class TableStore:
         except Exception:
             files.delete_tree(self.spark, path)
             raise
-        meta = {"comment": comment, "properties": properties, "schema": df.schema.json()}
-        files.write_text(self.spark, f"{path}/{MARKER}", json.dumps(meta))
-        self._point(name, path, comment, properties, written.schema)
-        return self.read(name)
+        files.write_text(self.spark, f"{path}/{MARKER}", json.dumps(self._marked(meta | {"schema": df.schema.json()})))
 
     def append_folder(self, df: DataFrame, name: str, part: str) -> None:
         """Write ``df`` as partition ``part`` of an append-only table (idempotent

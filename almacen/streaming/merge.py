@@ -9,15 +9,12 @@ to ``foreachBatch``, which
    batch stays uncommitted; in ``quarantine`` mode writes rejected rows with
    their reasons to the quarantine table (one folder per batch, overwritten
    if the batch is replayed);
-3. merges accepted rows with the stored table, keeping the latest version
-   of each key (``latest_by_key``), and publishes the result as a new
-   version of the table.
+3. reduces accepted rows to the latest version of each key (``latest_by_key``)
+   and merges them into the stored table, which is not rewritten.
 
 The merge is idempotent (taking a maximum twice changes nothing), so a batch
 replayed after a crash between the write and the checkpoint commit gives
-the same table.  Only keys the batch touches are re-aggregated; the rest of
-the stored table passes through an anti join against the batch's keys and is
-rewritten into the new version without being shuffled.
+the same table.
 """
 
 from __future__ import annotations
@@ -26,17 +23,18 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almacen.operators.latest import latest_by_key, merge_latest
+from almacen.operators.latest import latest_by_key
 from almacen.operators.quality import enforce
 from almacen.plans import curated
 from almacen.plans.model import Feed
 from almacen.sources import files
+from almacen.sources.keyed import KeyedStore
 from almacen.sources.tables import TableStore
 
 SILVER_PROPERTIES = {"quality": "silver"}
 
 
-def merge_batch(feed: Feed, batch: DataFrame, store: TableStore, name: str,
+def merge_batch(feed: Feed, batch: DataFrame, store: KeyedStore, name: str,
                 mode: str = "quarantine", quarantine: TableStore | None = None,
                 batch_id: int = 0) -> None:
     """Check, route and merge one batch of raw rows into ``store.name``.
@@ -64,17 +62,13 @@ def merge_batch(feed: Feed, batch: DataFrame, store: TableStore, name: str,
         # The keys this batch touched: a change log for incremental consumers.
         store.append_folder(accepted.select(feed.key).where(F.col(feed.key).isNotNull()).distinct(),
                             f"{name}_changes", f"batch_id={batch_id}")
-        if store.exists(name):
-            current = store.read(name).select(*curated.stored_columns(feed))
-            merged = merge_latest(current, accepted, feed.key, "audit_timestamp")
-        else:
-            merged = latest_by_key(accepted, feed.key, "audit_timestamp")
-        store.publish(merged, name, comment=feed.comment, properties=SILVER_PROPERTIES)
+        store.merge(latest_by_key(accepted, feed.key, "audit_timestamp"), name, feed.key, "audit_timestamp",
+                    comment=feed.comment, properties=SILVER_PROPERTIES)
     finally:
         rows.unpersist()
 
 
-def merge_stream(spark: SparkSession, stream: DataFrame, feed: Feed, store: TableStore,
+def merge_stream(spark: SparkSession, stream: DataFrame, feed: Feed, store: KeyedStore,
                  name: str, checkpoint: str, mode: str = "quarantine",
                  quarantine: TableStore | None = None) -> None:
     """Run the merge over everything new in ``stream`` (an availableNow trigger)."""
