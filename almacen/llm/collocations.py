@@ -33,7 +33,7 @@ PLAIN = bytes(0xFF if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 el
 #: Text bytes that a task counts at a time.
 CHUNK = 8_000_000
 #: Distinct phrases a task adds up before it hands them on.
-HELD = 500_000
+HELD = 200_000
 #: Bits of a phrase bitmap, as a power of two.
 FILTER_BITS = 27
 BUCKET = 8 * 4096

@@ -109,8 +109,10 @@ class Best:
 
         def most(a: np.void, b: np.void) -> float:
             i, j = a["centre"], b["centre"]
-            return float(q.real[i] @ p.real[j] + q.size[i] * b["radius"] + p.size[j] * a["radius"]
-                         + a["radius"] * b["radius"]) * (1 + 1e-12) + 1e-6
+            beyond = q.size[i] * b["radius"] + p.size[j] * a["radius"] + a["radius"] * b["radius"]
+            # Rounding grows with the sizes, whatever the sign of the product.
+            rounding = 1e-12 * (q.size[i] * p.size[j] + beyond) + 1e-6
+            return float(q.real[i] @ p.real[j] + beyond + rounding)
 
         heap = [(0.0, 0, 0)]
         while heap:

@@ -46,6 +46,17 @@ def test_large_products_stay_exact(spark):
     assert found(spark, vectors, 7, 5) == brute(vectors, 7, 5)
 
 
+def test_ties_among_negative_products_go_to_smaller_ids(spark):
+    rng = np.random.default_rng(4)
+    # Every query has the same product of -120,000,000 with each of the others.
+    data = [(i, [10_000, 0, 0, 0]) for i in range(1000, 1040)]
+    copied = rng.integers(-9000, 9000, (40, 3)).tolist()
+    data += [(i, [-12_000, *copied[i % 40]]) for i in range(900)]
+    table = spark.createDataFrame(data, "vec_id long, vector array<long>")
+    got = nearest_by_product(table.where("vec_id < 1000"), table.where("vec_id >= 1000"), block=200)
+    assert {tuple(r) for r in got.collect()} == {(q, i + 1, i, -120_000_000) for q in range(1000, 1040) for i in range(10)}
+
+
 def test_nodes_cover_their_points_and_children_stay_apart():
     points = np.random.default_rng(1).integers(-500, 500, (3000, 6))
     order, nodes = grow(points)
