@@ -174,7 +174,7 @@ def test_stores_with_one_schema_name_read_their_own_rows(spark):
 def test_refresh_loses_nothing_of_json_files(spark):
     """Made-up order files: a new field, a key that is no number, and a broken file."""
     from almacen.plans.incremental import CORRUPT_COLUMN, refresh
-    from almacen.sources.ingest import read_raw
+    from almacen.sources.ingest import raw_batches, read_raw_batches
 
     root = tempfile.mkdtemp(prefix="json-")
     landing = os.path.join(root, "landing", "pedidos", "d1")
@@ -186,10 +186,14 @@ def test_refresh_loses_nothing_of_json_files(spark):
             file.write(text)
     layers = jobs.scratch_layers(spark, "json-test")
     refresh(spark, root, layers)
-    rows = {r["source_file"][-6]: r for r in read_raw(spark, layers.raw.folder("orders"), CORRUPT_COLUMN).collect()}
+    raw = layers.raw.folder("orders")
+    rows = {r["source_file"][-6]: r for r in read_raw_batches(spark, raw, raw_batches(spark, raw), CORRUPT_COLUMN).collect()}
     assert rows["0"]["regalo"] == "si" and rows["0"][CORRUPT_COLUMN] is None
-    assert '"12a"' in rows["1"][CORRUPT_COLUMN] and rows["1"]["canal_venta"] == "app"
+    assert rows["1"]["order_id"] == "12a" and rows["1"]["canal_venta"] == "app" and rows["1"][CORRUPT_COLUMN] is None
     assert rows["2"][CORRUPT_COLUMN] == texts[2]
+    # Curation sets the broken file and the odd key aside with their text.
+    aside = spark.read.parquet(layers.quarantine.folder("orders_quarantine"))
+    assert {"12a", texts[2]} <= {value for row in aside.collect() for value in (row["order_id"], row[CORRUPT_COLUMN])}
 
 
 def test_customer_check_counts_missing_and_repeated_keys(spark):
