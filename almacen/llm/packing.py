@@ -4,8 +4,8 @@ Pieces of one length are interchangeable, so the packing is found on the table
 of lengths and counts, which has at most ``capacity`` rows whatever the corpus
 holds.  Best fit gives the incumbent.  Bin completion then tries to beat it:
 around the largest piece left it lists the fillings that no other filling
-dominates, follows them from the least waste on, and gives up a branch once
-its waste alone rules out a better result.  Spark then numbers the pieces of
+dominates, follows each of them, and gives up a branch once its waste alone
+rules out a better result.  Spark then numbers the pieces of
 each length and deals them to the planned places.
 """
 
@@ -16,6 +16,7 @@ import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,10 @@ from almacen.llm.store import kept
 from almacen.llm.word_ids import WordEncoder
 
 CAPACITY = 4096
-#: Search steps of bin completion before the incumbent stands.
-STEPS = 20_000
+#: Search steps of bin completion before the incumbent stands; nothing else ends the search early.
+STEPS = 300_000
+#: Fillings listed at a time, so that those of little waste are followed first.
+TOGETHER = 32
 
 Filling = tuple[int, ...]
 
@@ -88,63 +91,100 @@ def best_fit(counts: dict[int, int], capacity: int) -> Counter[Filling]:
     return sum(open_bins.values(), Counter())
 
 
-def fillings(largest: int, counts: dict[int, int], capacity: int, most_waste: int,
-             tries: int = 2000) -> list[Filling]:
-    """Undominated bins around ``largest`` that waste at most ``most_waste``, least waste first.
+def fillings(counts: dict[int, int], capacity: int, most_waste: int, steps: Iterator[int]) -> Iterator[Filling]:
+    """All undominated bins around the largest piece of ``counts`` that waste at most ``most_waste``.
 
-    A filling is dominated if one of its pieces could give way to a longer
-    unused one that still fits; the search takes lengths in falling order and
-    keeps a filling only if nothing left fits its room.
+    A filling is dominated if a longer unused piece could take the place of
+    one of its pieces, or its empty room.  Lengths are taken in falling order;
+    a branch ends once all pieces left could not fill it far enough.  Every
+    branch costs one of ``steps``, and none are listed after the last.
     """
-    lengths = sorted(x for x, n in counts.items() if n and x <= capacity - largest)
-    found: dict[Filling, int] = {}
-    stack, left = [((largest,), capacity - largest, len(lengths))], tries
-    while stack and left:
-        left -= 1
-        filling, free, top = stack.pop()
-        top = min(top, bisect_right(lengths, free))
+    lengths = sorted((x for x, n in counts.items() if n), reverse=True)
+    largest = lengths[0]
+    free = [counts[x] - (x == largest) for x in lengths]
+    after = [*accumulate((x * n for x, n in zip(reversed(lengths), reversed(free))), initial=0)][::-1]
+    rising = lengths[::-1]
+
+    def dominated(filling: Filling, room: int) -> bool:
         used = Counter(filling)
-        while top and used[lengths[top - 1]] >= counts[lengths[top - 1]]:
-            top -= 1
-        if not top:
-            if free <= most_waste and not any(
-                    used[x] < counts[x] for x in lengths[:bisect_right(lengths, free)]):
-                found[filling] = free
-                if not free:
-                    break
+        return any(used[y] < counts[y] for x in (0, *used)
+                   for y in rising[bisect_right(rising, x):bisect_right(rising, x + room)])
+
+    stack = [((largest,), capacity - largest, 0, 0)]
+    for _ in steps:
+        if not stack:
+            return
+        filling, room, at, taken = stack.pop()
+        fits = len(rising) - bisect_right(rising, room)
+        if fits > at:
+            at, taken = fits, 0
+        if at == len(lengths):
+            if room <= most_waste and not (room and dominated(filling, room)):
+                yield filling
+            continue
+        if room - after[at] + taken * lengths[at] > most_waste:
             continue
-        longest = lengths[top - 1]
-        stack.append((filling, free, top - 1))
-        stack.append((filling + (longest,), free - longest, top))
-    return sorted(found, key=found.get)
+        stack.append((filling, room, at + 1, 0))
+        if taken < free[at]:
+            stack.append((filling + (lengths[at],), room - lengths[at], at, taken + 1))
 
 
 def fewest_bins(counts: dict[int, int], capacity: int = CAPACITY, steps: int = STEPS) -> Counter[Filling]:
-    """Fillings and how often each is used, holding every piece of ``counts``."""
+    """Fillings and how often each is used, holding every piece of ``counts``.
+
+    The result has the fewest bins possible unless the search runs out of
+    ``steps``; then it is the best one found, never worse than best fit.
+    """
     total = sum(x * n for x, n in counts.items())
     best = best_fit(counts, capacity)
     least = max(math.ceil(total / capacity), sum(n for x, n in counts.items() if 2 * x > capacity))
-    branches: list[tuple[dict[int, int], list, int]] = [(dict(counts), [], 0)]
-    while branches and steps and sum(best.values()) > least:
-        steps -= 1
-        left, used, waste = branches.pop()
-        spare = (sum(best.values()) - 1) * capacity - total - waste
-        if spare < 0:
+    left, ticks = dict(counts), iter(range(steps))
+
+    def spare(waste: int) -> int:
+        """What may still be wasted in a packing with fewer bins than the best one."""
+        return (sum(best.values()) - 1) * capacity - total - waste
+
+    def moves(waste: int) -> Iterator[tuple[Filling, int]]:
+        """Fillings to follow, those of little waste early, as often as they go and once."""
+        found = fillings(left, capacity, spare(waste), ticks)
+        while some := sorted(islice(found, TOGETHER), key=sum, reverse=True):
+            for filling in some:
+                most = min(left[x] // k for x, k in Counter(filling).items())
+                if lost := capacity - sum(filling):
+                    most = min(most, spare(waste) // lost)
+                yield from ((filling, n) for n in sorted({most, 1}, reverse=True) if 0 < n <= most)
+
+    def use(filling: Filling, n: int) -> None:
+        for x in filling:
+            left[x] -= n
+
+    # What was packed up to here, the waste so far, and what to try next.
+    path: list[tuple[Filling, int, int, Iterator]] = [((), 0, 0, moves(0))] if counts else []
+    seen: dict[int, int] = {}
+    for _ in ticks:
+        if not path or sum(best.values()) <= least:
+            break
+        filling, n, waste, options = path[-1]
+        move = next(options, None)
+        if move is None:
+            use(filling, -n)
+            path.pop()
+            continue
+        filling, n = move
+        waste += n * (capacity - sum(filling))
+        if spare(waste) < 0:
             continue
-        if not left:
+        use(filling, n)
+        state = hash(tuple(left.values()))
+        if not any(left.values()):
             best = Counter()
-            for filling, n in used:
-                best[filling] += n
+            for used, times, *_ in [*path[1:], move]:
+                best[used] += times
+        elif seen.get(state, waste + 1) > waste:
+            seen[state] = waste
+            path.append((filling, n, waste, moves(waste)))
             continue
-        choices = fillings(max(left), left, capacity, spare)
-        for filling in reversed(choices[:8]):
-            need = Counter(filling)
-            n = min(left[x] // k for x, k in need.items())
-            lost = capacity - sum(filling)
-            n = min(n, spare // lost) if lost else n
-            if n:
-                rest = {x: c - n * need[x] for x, c in left.items() if c > n * need[x]}
-                branches.append((rest, [*used, (filling, n)], waste + n * lost))
+        use(filling, -n)
     return best
 
 

@@ -112,10 +112,30 @@ def test_bin_completion_finds_the_fewest_bins():
                    Counter()) == Counter(pieces)
         assert sum(bins.values()) == fewest_by_trying_all(pieces, 60)
         beaten += sum(bins.values()) < sum(packing.best_fit(dict(Counter(pieces)), 60).values())
+    assert sum(packing.fewest_bins(dict(Counter([6, 5, 5, 5, 4, 3, 3, 3, 2])), 12).values()) == 3
     hard = {44: 2, 24: 2, 22: 2, 21: 2, 17: 4, 8: 2}
     assert sum(packing.fewest_bins(hard, 100).values()) <= sum(packing.best_fit(hard, 100).values())
 
 
+def test_undominated_fillings_are_all_listed():
+    rng = random.Random(5)
+    for _ in range(100):
+        counts = Counter(rng.randint(1, 12) for _ in range(8))
+        rest = sorted((counts - Counter([max(counts)])).elements())
+        bins = {tuple(sorted((max(counts), *some), reverse=True)) for k in range(len(rest) + 1)
+                for some in combinations(rest, k) if sum(some) <= 20 - max(counts)}
+        want = {x for x in bins if not any(
+            sum(x) - out < sum(x) - out + y <= 20 and y > out
+            for out in (0, *x) for y in counts - Counter(x))}
+        found = list(packing.fillings(counts, 20, 20, iter(range(100_000))))
+        assert set(found) == want and len(found) == len(want)
+
+
+def test_a_spent_search_keeps_best_fit():
+    counts = {44: 2, 24: 2, 22: 2, 21: 2, 17: 4, 8: 2}
+    assert packing.fewest_bins(counts, 100, steps=0) == packing.best_fit(counts, 100)
+
+
 def test_packing_of_nothing(spark, vocabulary):
     assert packing.pack(packing.cut_pieces(spark.createDataFrame([], DOCUMENTS), vocabulary)).count() == 0
 
