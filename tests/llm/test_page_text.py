@@ -1,8 +1,10 @@
 """Main text of made-up pages."""
 
 import random
+import tracemalloc
 
-from almacen.llm.page_text import common, extract, main_text, text_lines
+from almacen.llm.order import OWN
+from almacen.llm.page_text import Page, common, compared, extract, main_text, site_and_path, text_lines
 
 PAGES = "page_id long, url string, html string"
 
@@ -72,3 +74,44 @@ def test_copies_do_not_delete_each_other():
     lines = text_lines("<p>One</p><p>Two</p><p>Three</p>")
     assert main_text(lines, [lines, text_lines("<p>One</p><p>Other</p>")]) == "Two Three"
     assert main_text(lines, [lines]) == "One Two Three"
+
+
+def menu_page(*own):
+    return "".join(f"<p>{x}</p>" for x in [*(f"Menu entry {i}" for i in range(12)), *own])
+
+
+def test_a_long_menu_over_a_short_text_goes():
+    one, two = (text_lines(menu_page(f"Story {x}", f"End {x}")) for x in "ab")
+    assert main_text(one, [two]) == "Story a End a"
+
+
+def test_edited_copies_do_not_delete_the_text_they_share():
+    prose = [f"Sentence {i} of a long story that goes on for more than ten words" for i in range(9)]
+    one, two = (text_lines(menu_page(*prose, f"Printed {x}")) for x in "ab")
+    other = text_lines(menu_page("Another story"))
+    assert main_text(one, [two, other]) == " ".join([*prose, "Printed a"])
+
+
+def test_pages_in_a_run_of_copies_are_compared_with_one_beyond_it(spark):
+    story = "One story of more than ten words that stands on many pages of the site"
+    pages = [(i, f"https://a.org/{i:04}", menu_page(story)) for i in range(40)]
+    behind = [(99, "https://a.org/9999", menu_page("Behind them"))]
+    ahead = [(98, "https://a.org/", menu_page("Before them"))]
+    for more in (behind, ahead, behind + ahead):
+        rows = [Page(i, url, OWN, 0, site_and_path(url), text_lines(html)) for i, url, html in sorted(
+            pages + more, key=lambda row: row[1])]
+        got = {page.page_id: text for page, text in compared(rows)}
+        assert got == dict.fromkeys(range(40), story) | {i: html.split("<p>")[-1][:-4] for i, _, html in more}
+    alone = extract(spark.createDataFrame(pages, PAGES)).collect()
+    assert len(alone) == 40 and all(r["text"].endswith(story) for r in alone)
+
+
+def test_very_long_pages_are_aligned_in_little_memory():
+    n = 100_000
+    a, b = ([f"{i}" if i % 3 else f"{x}{i}" for i in range(n)] for x in "ab")
+    tracemalloc.start()
+    found = common(a, b)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == {i for i in range(n) if i % 3}
+    assert peak < 200e6
