@@ -1,8 +1,8 @@
 """Exact largest inner products by searching two cover trees together.
 
 Vectors are dealt into blocks, and each block becomes a tree: a node's points
-lie within its radius of a centre, and its children's centres stand at least
-as far apart as the children reach.  A block of queries and a block of
+lie within its radius of a centre, its first child keeps that centre, and its
+children's centres stand at least as far apart as the children reach.  A block of queries and a block of
 vectors are then searched as a pair of trees.  A pair of nodes is passed over
 if the largest product it allows, from the product of the centres and both
 radii, stays below the worst k-th score among the node's queries.
@@ -45,22 +45,23 @@ def scaled(vector: Column, scale: int = 1024) -> Column:
 
 def grow(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of ``points`` in the tree, and its nodes with parents before children."""
-    order, nodes = np.arange(len(points)), []
+    order = np.arange(len(points))
     real = points.astype(float)
+    middle = int(((real - real.mean(axis=0)) ** 2).sum(axis=1).argmin())
+    nodes = [(middle, 0.0, 0, len(points), 0, 0)]
     waiting = [(0, len(points), 0)]
-    nodes.append((0, 0.0, 0, len(points), 0, 0))
     while waiting:
         start, stop, at = waiting.pop()
         inside = order[start:stop]
         own = real[inside]
-        centre = int(((own - own.mean(axis=0)) ** 2).sum(axis=1).argmin())
-        away = np.sqrt(((own - own[centre]) ** 2).sum(axis=1))
+        centre = nodes[at][0]
+        away = np.sqrt(((own - real[centre]) ** 2).sum(axis=1))
         radius = float(away.max())
-        nodes[at] = (int(inside[centre]), radius, start, stop, 0, 0)
+        nodes[at] = (centre, radius, start, stop, 0, 0)
         if stop - start <= LEAF or not radius:
             continue
         # The farthest point so far becomes the next centre, so centres stay apart.
-        nearest, least = np.zeros(len(own), int), away
+        nearest, least, centres = np.zeros(len(own), int), away, [centre]
         for k in range(1, CHILDREN):
             far = int(least.argmax())
             if not least[far]:
@@ -68,12 +69,12 @@ def grow(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             away = np.sqrt(((own - own[far]) ** 2).sum(axis=1))
             closer = away < least
             nearest[closer], least = k, np.minimum(least, away)
-        sizes = np.bincount(nearest)
+            centres.append(int(inside[far]))
         order[start:stop] = inside[np.argsort(nearest, kind="stable")]
         first, low = len(nodes), start
-        for size in sizes[sizes > 0].tolist():
+        for centre, size in zip(centres, np.bincount(nearest).tolist()):
             waiting.append((low, low + size, len(nodes)))
-            nodes.append((0, 0.0, low, low + size, 0, 0))
+            nodes.append((centre, 0.0, low, low + size, 0, 0))
             low += size
         nodes[at] = (*nodes[at][:4], first, len(nodes) - first)
     place = np.empty(len(order), int)
@@ -114,11 +115,11 @@ class Best:
             rounding = 1e-12 * (q.size[i] * p.size[j] + beyond) + 1e-6
             return float(q.real[i] @ p.real[j] + beyond + rounding)
 
-        heap = [(0.0, 0, 0)]
+        heap = [(-most(q.nodes[0], p.nodes[0]), 0, 0)]
         while heap:
             bound, i, j = heapq.heappop(heap)
             a, b = q.nodes[i], p.nodes[j]
-            if (i or j) and -bound < self.scores[a["start"]:a["stop"], -1].min():
+            if -bound < self.scores[a["start"]:a["stop"], -1].min():
                 continue
             if not a["children"] and not b["children"]:
                 self._compare(block, slice(a["start"], a["stop"]), slice(b["start"], b["stop"]), exact)

@@ -66,4 +66,8 @@ def test_nodes_cover_their_points_and_children_stay_apart():
         away = np.linalg.norm(placed[node["start"]:node["stop"]] - placed[node["centre"]], axis=1)
         assert away.max() <= node["radius"] + 1e-9
         children = nodes[node["child"]:node["child"] + node["children"]]
-        assert not len(children) or children["stop"].max() == node["stop"]
+        if len(children):
+            assert children["stop"].max() == node["stop"] and children["centre"][0] == node["centre"]
+            centres = placed[children["centre"]]
+            apart = np.linalg.norm(centres[:, None] - centres, axis=2) + np.diag([np.inf] * len(centres))
+            assert apart.min() >= children["radius"].max() - 1e-9
