@@ -49,3 +49,19 @@ def merge_latest(current: DataFrame, changes: DataFrame, keys: Sequence[str] | s
     untouched = current.join(touched, keys, "left_anti")
     contested = current.join(touched, keys, "left_semi").unionByName(fresh)
     return untouched.unionByName(latest_by_key(contested, keys, sequence))
+
+
+def compare_latest(current: DataFrame, changes: DataFrame, key: str, sequence: str) -> DataFrame:
+    """What merging ``changes`` into ``current`` does to each key of ``changes``.
+
+    Both have one row per key.  ``change`` is ``inserted`` if the key is new,
+    ``updated`` if any column of its stored row will differ, or ``unchanged``.
+    Stored rows of other keys are neither shuffled nor compared.
+    """
+    row = F.struct(sequence, *[c for c in changes.columns if c not in (key, sequence)]).alias("row")
+    stored = current.join(changes.select(key), key, "left_semi").select(key, row, F.lit(True).alias("stored"))
+    both = stored.unionByName(changes.select(key, row, F.lit(False).alias("stored")))
+    found = both.groupBy(key).agg(F.max("row").alias("after"), F.max(F.when(F.col("stored"), F.col("row"))).alias("before"))
+    return found.select(key, F.when(F.col("before").isNull(), "inserted")
+                        .when(F.col("before").eqNullSafe(F.col("after")), "unchanged")
+                        .otherwise("updated").alias("change"))

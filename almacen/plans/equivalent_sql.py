@@ -658,3 +658,23 @@ SELECT date_key // 10000 AS anio, date_key // 100 % 100 AS num_mes,
        coalesce(sum(monto_total) FILTER (n = 0), 0) AS revenue_closed,
        coalesce(sum(monto_total) FILTER (n = 1), 0) AS revenue_now, revenue_now - revenue_closed AS restated
 FROM lines GROUP BY ALL"""
+
+
+def _change_log(feed: str, checked: str, key: str, cols: list[str]) -> str:
+    order = ", ".join(f"{c} NULLS FIRST" for c in ["audit_timestamp", *[c for c in cols if c not in (key, "audit_timestamp")]])
+    return f"""
+SELECT '{feed}' AS feed, batch, record_key,
+       CASE WHEN before IS NULL THEN 'inserted' WHEN best > before THEN 'updated' ELSE 'unchanged' END AS change
+FROM (SELECT *, max(best) OVER (PARTITION BY record_key ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+      FROM (SELECT CAST(year(landed_at AT TIME ZONE 'UTC') AS INTEGER) AS batch, record_key, max(version) AS best
+            FROM (SELECT landed_at, {key} AS record_key, dense_rank() OVER (PARTITION BY {key} ORDER BY {order}) AS version
+                  FROM {checked} WHERE len(reasons) = 0)
+            GROUP BY ALL))"""
+
+
+# Each key's versions are numbered in the order in which they would win; a batch updates a key if it raises the highest number.
+CURATED_CHANGE_LOG_SQL = PRELUDE + " UNION ALL ".join([
+    _change_log("customers", "chk_customers", "customer_id", C_COLS),
+    _change_log("products", "chk_products", "product_id", P_COLS),
+    _change_log("orders", "chk_orders", "order_id", O_COLS),
+    _change_log("order_items", "chk_items", "order_item_id", I_COLS)])

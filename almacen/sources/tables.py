@@ -185,3 +185,10 @@ class TableStore:
         """Write ``df`` as partition ``part`` of an append-only table (idempotent
         per part: a replayed part overwrites its own folder)."""
         df.write.mode("overwrite").parquet(f"{self.folder(name)}/{part}")
+
+    def append_once(self, df: DataFrame, name: str, part: str) -> None:
+        """Write ``df`` as partition ``part`` of an append-only table, unless the part is complete already."""
+        path = f"{self.folder(name)}/{part}"
+        if not files.exists(self.spark, f"{path}/{MARKER}"):
+            df.write.mode("overwrite").parquet(path)
+            files.write_text(self.spark, f"{path}/{MARKER}", "{}")

@@ -23,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almacen.operators.latest import latest_by_key
+from almacen.operators.latest import compare_latest, latest_by_key
 from almacen.operators.quality import enforce
 from almacen.plans import curated
 from almacen.plans.model import Feed
@@ -36,11 +36,14 @@ SILVER_PROPERTIES = {"quality": "silver"}
 
 def merge_batch(feed: Feed, batch: DataFrame, store: KeyedStore, name: str,
                 mode: str = "quarantine", quarantine: TableStore | None = None,
-                batch_id: int = 0) -> None:
+                batch_id: int = 0, compared: bool = False) -> None:
     """Check, route and merge one batch of raw rows into ``store.name``.
 
     The batch is typed and checked once and kept (memory, then disk) while
     the rule counts, the quarantine, the change log and the merge read it.
+    With ``compared`` the table ``<name>_log`` also tells which keys the batch
+    inserts, updates or leaves as they are.  That log is written before the
+    merge and only once, so a replayed batch does not change it.
     """
     if mode == "fail":
         rows = curated.typed(feed, batch)
@@ -62,7 +65,11 @@ def merge_batch(feed: Feed, batch: DataFrame, store: KeyedStore, name: str,
         # The keys this batch touched: a change log for incremental consumers.
         store.append_folder(accepted.select(feed.key).where(F.col(feed.key).isNotNull()).distinct(),
                             f"{name}_changes", f"batch_id={batch_id}")
-        store.merge(latest_by_key(accepted, feed.key, "audit_timestamp"), name, feed.key, "audit_timestamp",
+        latest = latest_by_key(accepted, feed.key, "audit_timestamp")
+        if compared:
+            stored = store.read(name) if store.exists(name) else latest.limit(0)
+            store.append_once(compare_latest(stored, latest, feed.key, "audit_timestamp"), f"{name}_log", f"batch={batch_id}")
+        store.merge(latest, name, feed.key, "audit_timestamp",
                     comment=feed.comment, properties=SILVER_PROPERTIES)
     finally:
         rows.unpersist()

@@ -10,9 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from almacen.operators.quality import RuleViolation
-from almacen.plans.model import DIM_PRODUCT_RULES
+from almacen.plans.backfill import change_log
+from almacen.plans.jobs import Layers
+from almacen.plans.model import DIM_PRODUCT_RULES, PRODUCTS
 from almacen.sources import files
 from almacen.sources.keyed import KeyedStore, Update
+from almacen.streaming.merge import merge_batch
 
 SCHEMA = "id int, at int, v string"
 
@@ -103,3 +106,22 @@ def test_an_update_shows_all_its_tables_or_none(spark):
     for store, layer in zip(stores, "ab"):
         assert rows(store.read("t")) == rows(spark.table(f"t_update_{layer}.t")) == [(1, 5.0, 3)]
     assert Update.last_state(stores[0]) == {"batch": 1}
+
+
+def test_change_log_tells_what_a_batch_does_and_survives_a_replay(spark):
+    layers = Layers(spark, tempfile.mkdtemp(prefix="log-"), *(f"t_log_{x}" for x in "rsgq"))
+    columns = [*PRODUCTS.columns, "source_file", "landed_at"]
+
+    def landed(*found):
+        # id, name and version time; products are made up
+        rows = [(str(i), name, "c", None, "1.50", "p", "3", f"2025-01-0{day} 00:00:00", "f", None) for i, name, day in found]
+        return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+
+    batches = [landed((1, "a", 2), (1, "a", 1), (2, "b", 2)), landed((1, "a", 2), (2, "c", 1), (3, "d", 1), (3, "e", 1)),
+               landed((1, "b", 2), (2, None, 3), (3, "e", 1))]
+    want = [(0, 1, "inserted"), (0, 2, "inserted"), (1, 1, "unchanged"), (1, 2, "unchanged"), (1, 3, "inserted"),
+            (2, 1, "updated"), (2, 2, "updated"), (2, 3, "unchanged")]
+    for _ in range(2):
+        for number, batch in enumerate(batches):
+            merge_batch(PRODUCTS, batch, layers.silver, "products", quarantine=layers.quarantine, batch_id=number, compared=True)
+        assert rows(change_log(layers).select("batch", "record_key", "change")) == want
