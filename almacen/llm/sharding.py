@@ -41,10 +41,12 @@ def shard(docs: DataFrame, group: Column, shards: int, lots: int = LOTS) -> Data
     """Add ``shard`` and ``slot`` (gapless from 0) to ``docs`` (doc_id, size, tokens, ...).
 
     Null weights count as nothing.  Rows that are equal throughout may swap
-    slots.  An empty table stays empty.
+    slots.  An empty table stays empty.  All other columns come back as they
+    were; earlier ones named ``shard`` or ``slot`` give way to the new.
     """
-    spark, columns = docs.sparkSession, docs.columns
-    rows = kept(docs.withColumn("_group", group))
+    spark = docs.sparkSession
+    row = F.struct(*[c for c in docs.columns if c.lower() not in ("shard", "slot")]).alias("_row")
+    rows = kept(docs.select("doc_id", "size", "tokens", group.alias("_group"), row))
     sums = [F.sum(F.coalesce(F.col(w).cast("double"), F.lit(0.0)) if w != "rows" else F.lit(1.0)).alias(w)
             for w in WEIGHTS]
     totals = [x or 1.0 for x in rows.agg(*sums).first()]
@@ -61,5 +63,6 @@ def shard(docs: DataFrame, group: Column, shards: int, lots: int = LOTS) -> Data
     where = spark.createDataFrame(
         [(row["_lot"], int(s)) for row, s in zip(dealt, place(_shares(dealt, totals), shards))],
         "_l int, shard int")
-    placed = rows.join(F.broadcast(where), F.col("_lot") == F.col("_l")).select(*columns, "shard")
-    return numbered(placed, "shard", ["doc_id", "size"], "slot")
+    placed = rows.join(F.broadcast(where), F.col("_lot") == F.col("_l")).select(
+        "doc_id", "size", "_row", "shard")
+    return numbered(placed, "shard", ["doc_id", "size"], "slot").select("_row.*", "shard", "slot")

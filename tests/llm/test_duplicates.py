@@ -133,6 +133,17 @@ def test_a_group_larger_than_a_shard_is_split(spark):
     assert len(sums) == 8 and sums.max() / sums.min() < 1.05
 
 
+def test_shards_replace_earlier_ones_and_keep_other_columns(spark):
+    data = [(i, 10, None, i, "old", i, i, i, i) for i in range(50)]
+    docs = spark.createDataFrame(
+        data, "doc_id long, size long, tokens long, g long, Shard string, slot int, _lot int, _group int, _row int")
+    got = sharding.shard(docs, F.col("g"), 4)
+    assert got.columns == ["doc_id", "size", "tokens", "g", "_lot", "_group", "_row", "shard", "slot"]
+    rows = got.collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(50)) and {r["shard"] for r in rows} == set(range(4))
+    assert all(r["doc_id"] == r["_lot"] == r["_group"] == r["_row"] for r in rows)
+
+
 def test_no_documents_no_shards(spark):
     assert len(sharded(spark, [])) == 0
     assert simhash.near_duplicates(spark.createDataFrame([], DOCUMENTS)).count() == 0
