@@ -219,3 +219,16 @@ def test_fact_follows_changes_and_reports_read_the_stored_star(spark):
     for report in (reports.sales_by_channel, reports.top_products_by_category):
         assert_same_rows(report(spark, jobs.StoredStar(layers)).collect(), report(spark, source).collect(),
                          report.__name__)
+
+
+@pytest.mark.parametrize("column, value, rule", [("product_id", None, "product_id_no_nulo"),
+                                                 ("precio_unitario", 0, "precio_mayor_a_cero"),
+                                                 ("stock_actual", -1, "stock_no_negativo")])
+def test_a_product_that_breaks_a_rule_keeps_the_published_dimension(spark, column, value, rule):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="dim-"), "t_dim_rules")
+    good = spark.sql("SELECT 1 AS product_id, 2.50 AS precio_unitario, 3 AS stock_actual")
+    store.publish(good, "dim_products", rules=DIM_PRODUCT_RULES)
+    bad = good.union(good.withColumn(column, F.lit(value)))
+    with pytest.raises(RuleViolation, match=f"{rule}=1"):
+        store.publish(bad, "dim_products", rules=DIM_PRODUCT_RULES)
+    assert store.read("dim_products").count() == 1
