@@ -20,8 +20,11 @@ def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document, with those that stay with one source marked live."""
     found = secret_scan.scan(table(spark, folder, "documents"), owner="source", repository="source")
     base = F.filter("spans", lambda s: s["kind"] < len(secret_scan.CREDENTIALS))
-    counts = {f"n_{kind}": F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long")
-              for k, kind in enumerate(secret_scan.KINDS)}
+
+    def count(k: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long")
+
+    counts = {f"n_{kind}": count(k) for k, kind in enumerate(secret_scan.KINDS)}
     n_live = counts.pop("n_live")
     return found.select("doc_id", *[n.alias(name) for name, n in counts.items()],
                         F.sha2(secret_scan.written(base), 256).alias("base_sha256"),

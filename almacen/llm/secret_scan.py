@@ -65,8 +65,11 @@ def _sketch(text: Column, owner: Column) -> Column:
     words = F.split(F.trim(text), r"\s+")
     runs = F.transform(F.array(words), lambda w: F.transform(
         F.sequence(F.lit(1), F.size(w) - (RUN - 1)), lambda i: F.xxhash64(F.slice(w, i, RUN))))
-    firsts = F.transform(runs, lambda run: F.array(*[
-        F.array_min(F.transform(run, lambda x, order=order: x.bitwiseXOR(F.lit(order)))) for order in ORDERS]))
+
+    def first(run: Column, order: int) -> Column:
+        return F.array_min(F.transform(run, lambda x: x.bitwiseXOR(F.lit(order))))
+
+    firsts = F.transform(runs, lambda run: F.array(*[first(run, order) for order in ORDERS]))
     return F.when(F.size(words) >= RUN, firsts[0]).otherwise(F.array_repeat(F.xxhash64(owner), len(ORDERS)))
 
 
@@ -93,8 +96,8 @@ def scan(docs: DataFrame, owner: str, repository: str, max_owners: int = 1) -> D
     """The credentials of every row of ``docs`` (doc_id, text and the two named columns).
 
     Returns doc_id, ``text_hash`` and ``spans``, an array of (start, kind,
-    end, repositories, owners) in order of place and kind, for each distinct
-    pair of doc_id and text.  A value found with at most ``max_owners`` owners,
+    end, repositories, owners) in order of place and kind, for each row,
+    repeated ones too.  A value found with at most ``max_owners`` owners,
     not counting those that only hold copies of another's documents, gets a
     span of kind ``live`` besides; null owners count as one owner.
     A null or empty text has no spans.
@@ -123,7 +126,7 @@ def scan(docs: DataFrame, owner: str, repository: str, max_owners: int = 1) -> D
                   F.col("example").isNull(), F.array(own, live)).otherwise(F.array(own))).alias("span"))
               .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
               .agg(F.array_sort(F.collect_set("span")).alias("spans")))
-    return (rows.select("doc_id", "text_hash").distinct()
+    return (rows.select("doc_id", "text_hash")
             .join(judged, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
             .select("doc_id", "text_hash", F.coalesce(
                 "spans", F.array().cast("array<struct<start:int,kind:int,end:int,repositories:bigint,owners:bigint>>")
@@ -145,7 +148,8 @@ def redact(docs: DataFrame, owner: str, repository: str, mask: str = "[credentia
     """
     live = scan(docs, owner, repository).select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
-        F.filter("spans", lambda s: s["kind"] == len(CREDENTIALS)).alias("_live")).where(F.size("_live") > 0)
+        F.filter("spans", lambda s: s["kind"] == len(CREDENTIALS)).alias("_live")
+    ).where(F.size("_live") > 0).dropDuplicates(["_id", "_hash"])
     text, start = F.col("text"), F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     # Live spans of one text are disjoint or share their end; a later start inside the last span adds nothing.
     clean = F.aggregate(

@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from almacen.llm import secret_scan
+from almacen.llm import queries, secret_scan
 from tests.llm.corpus import DOCUMENTS, odd_texts, prose, rows
 
 KEY = "AKIA" + "Q7" * 8
@@ -36,6 +36,22 @@ def test_spans_match_plain_search(spark):
     assert got == {i: expected(t) for i, t in enumerate(TEXTS + odd_texts())}
 
 
+def test_query_counts_each_kind_in_every_row(spark, tmp_path):
+    texts = [f"{'0a' * 16} and secret: onlyhere77", f"{KEY} token=abcdefgh12 {'b' * 40} {'c' * 32}", None]
+    docs = spark.createDataFrame(rows(texts) + rows(texts)[:1], DOCUMENTS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.credential_spans(spark, str(tmp_path)).select("doc_id", "n_assign", "n_access", "n_hex").collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 0, 1), (0, 1, 0, 1), (1, 1, 1, 2), (2, 0, 0, 0)]
+
+
+def test_sketch_orders_differ(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(text,)], "text string")
+    sketch = docs.select(secret_scan._sketch(F.col("text"), F.lit("a"))).first()[0]
+    origins = {value ^ order for value, order in zip(sketch, secret_scan.ORDERS)}
+    assert len(set(sketch)) == len(secret_scan.ORDERS) and len(origins) > 5
+
+
 def test_values_of_one_owner_are_live_and_copied_ones_are_not(spark):
     text = "token = 'abcdefgh99'"
     docs = spark.createDataFrame(
