@@ -126,8 +126,9 @@ def predict(docs: DataFrame, machines: tuple[Duels, dict[str, Duels]] | None,
     ``und`` with score 0, as is every text if there are no machines.
     """
     keep = [c for c in (keep or docs.columns) if c not in ("lang_pred", "score")]
-    rows = docs.select(*keep, F.col("text").alias("_text"))
-    schema = rows.drop("_text").schema.add("lang_pred", "string").add("score", "double")
+    # A text that is kept is not handed over twice.
+    rows = docs.select(*keep, *([] if "text" in keep else ["text"]))
+    place, schema = rows.columns.index("text"), docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")
 
     def name(text: str | None) -> tuple[str, float]:
         if machines is None or text is None or not any(map(str.isalpha, text)):
@@ -139,10 +140,11 @@ def predict(docs: DataFrame, machines: tuple[Duels, dict[str, Duels]] | None,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                langs, scores = zip(*(name(text.as_py()) for text in batch.column(len(keep))))
+            for i in range(0, batch.num_rows, 500):
+                part = batch.slice(i, 500)
+                langs, scores = zip(*(name(text.as_py()) for text in part.column(place)))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:-1], pa.array(langs), pa.array(scores)], names=[*keep, "lang_pred", "score"])
+                    [*part.columns[:len(keep)], pa.array(langs), pa.array(scores)], names=[*keep, "lang_pred", "score"])
 
     return rows.mapInArrow(run, schema)
 

@@ -1,4 +1,5 @@
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -32,3 +33,9 @@ def test_one_language_or_none(spark):
     assert language.fit(none) is None
     assert {r["lang_pred"] for r in language.predict(none, None).collect()} == {"und"}
     assert language.predict(docs.limit(0), None).count() == 0
+
+
+def test_a_kept_text_is_handed_over_once(spark):
+    named = language.predict(spark.createDataFrame(rows(odd_texts()), DOCUMENTS), None)
+    given = re.search(r"MapInArrow run\((.*?)\)", named._jdf.queryExecution().toString())[1]
+    assert len(re.findall("text#", given)) == 1
