@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from almacen.functions.text import normalize_channel
 from almacen.plans.star import Star
+from almacen.session import ensure_checkpoint_dir
 
 CHANNELS = ("web", "store", "app")
 FEATURES = ["recency_days", "frequency", "monetary", "avg_order_value", "lines",
@@ -25,7 +26,10 @@ SKEWED = ("recency_days", "frequency", "monetary", "avg_order_value", "lines")
 
 
 def customer_features(star: Star, reference_date: str = "2026-12-01") -> DataFrame:
-    """Per buying customer: recency, frequency, value, basket and channel mix."""
+    """Per buying customer: recency, frequency, value, basket and channel mix.
+
+    Stored once, for training reads the features many times.
+    """
     buyers = star.orders.where(F.col("customer_id").isNotNull() & F.col("fecha_pedido").isNotNull())
     canal = normalize_channel(F.col("canal_venta"))
     rf = buyers.groupBy("customer_id").agg(
@@ -41,7 +45,8 @@ def customer_features(star: Star, reference_date: str = "2026-12-01") -> DataFra
     for c in CHANNELS:
         out = out.withColumn(f"{c}_share", F.col(f"n_{c}") / F.col("frequency"))
     out = out.withColumn("avg_order_value", F.col("monetary") / F.col("frequency"))
-    return out.select("customer_id", *FEATURES)
+    ensure_checkpoint_dir(star.spark)
+    return out.select("customer_id", *FEATURES).checkpoint()
 
 
 def customer_segments_kmeans(spark: SparkSession, source: str | Star, k: int = 4,
@@ -78,7 +83,7 @@ def premium_segment_classifier(spark: SparkSession, source: str | Star) -> DataF
     star = Star.of(spark, source)
     feats = customer_features(star)
     base = (star.dim_customers.select("customer_id", "segmento")
-            .join(feats, "customer_id", "left").fillna(0.0, FEATURES))
+            .join(feats, "customer_id", "left").fillna(0.0, FEATURES).checkpoint())
     return train_and_score_premium(base, FEATURES)
 
 
@@ -151,10 +156,18 @@ def product_recommendations(spark: SparkSession, source: str | Star, top: int =
 
 def weekly_units(star: Star) -> DataFrame:
     """Units sold per product and ISO week (weeks start on Monday)."""
-    lines = star.sales_lines.where(F.col("date_key").isNotNull() & F.col("product_key").isNotNull())
+    return weekly_sales(star).where(F.col("product_id").isNotNull()).drop("last_day")
+
+
+def weekly_sales(star: Star) -> DataFrame:
+    """Units sold and last day with a sale per product and ISO week.
+
+    Lines of unknown products make up rows without a product.
+    """
+    lines = star.sales_lines.where(F.col("date_key").isNotNull())
     return lines.groupBy(F.col("product_key").alias("product_id"),
                          F.date_trunc("week", "fecha_pedido").cast("date").alias("week_start")).agg(
-        F.sum("cantidad").cast("double").alias("units"))
+        F.sum("cantidad").cast("double").alias("units"), F.max("fecha_pedido").alias("last_day"))
 
 
 def ses_forecast(weekly: DataFrame, last_week, horizon: int = 4, alpha: float = 0.3) -> DataFrame:
@@ -182,14 +195,15 @@ def weekly_demand_forecast(spark: SparkSession, source: str | Star, horizon: int
     """Units per product for each of the ``horizon`` weeks after the last
     complete week with sales (or after the week of ``as_of``, for back-testing)."""
     star = Star.of(spark, source)
-    weekly = weekly_units(star)
+    ensure_checkpoint_dir(spark)
+    weekly = weekly_sales(star).checkpoint()
     if as_of is not None:
         cutoff = F.date_trunc("week", F.lit(as_of).cast("date")).cast("date")
         weekly = weekly.where(F.col("week_start") <= cutoff)
         last_week = cutoff
     else:
         # A week counts once a sale on or after its Sunday shows that it is over.
-        last_day = star.sales_lines.where(F.col("date_key").isNotNull()).select(F.max("fecha_pedido")).first()[0]
+        last_day = weekly.select(F.max("last_day")).first()[0]
         last_week = F.date_sub(F.date_trunc("week", F.date_add(F.lit(last_day), 1)), 7)
         weekly = weekly.where(F.col("week_start") <= last_week)
-    return ses_forecast(weekly, last_week, horizon, alpha)
+    return ses_forecast(weekly.where(F.col("product_id").isNotNull()).drop("last_day"), last_week, horizon, alpha)
