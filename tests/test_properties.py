@@ -12,7 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from almacen.operators.latest import latest_by_key, merge_latest
+from almacen.plans import curated
+from almacen.plans.model import FEEDS
 from almacen.plans.star import Star
+from almacen.sources.landed import read_landed
 from tests.conftest import data_dir
 
 SCHEMA = "k int, ts timestamp, a string, b int"
@@ -57,6 +60,15 @@ def test_fact_plan_has_no_python_and_broadcasts_the_calendar(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
+def test_curation_evaluates_no_lambda_per_row(spark):
+    """Lambdas run outside generated code, and every stored table types all of its raw rows."""
+    for feed in FEEDS.values():
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            curated.checked(feed, read_landed(spark, data_dir("sf0.001"), feed.raw_table)).explain(mode="extended")
+        assert "lambdafunction" not in out.getvalue()
+
+
 def test_as_of_after_last_landing_equals_curation(spark):
     from almacen.plans import audits, silver
     source = data_dir("sf0.001")
