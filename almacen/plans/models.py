@@ -24,6 +24,9 @@ FEATURES = ["recency_days", "frequency", "monetary", "avg_order_value", "lines",
 #: Features in which a few accounts stand far from all others: very active ones, or a mistyped order date.
 SKEWED = ("recency_days", "frequency", "monetary", "avg_order_value", "lines")
 
+#: Candidate products that one task adds up for its customers.
+CANDIDATES = 2_000_000
+
 
 def customer_features(star: Star, reference_date: str = "2026-12-01") -> DataFrame:
     """Per buying customer: recency, frequency, value, basket and channel mix.
@@ -138,19 +141,28 @@ def product_recommendations(spark: SparkSession, source: str | Star, top: int =
     their closeness to the products they did buy.
 
     A purchase brings at most ``neighbours`` candidates, so the candidates grow
-    with the purchases and not with customers times products.
+    with the purchases and not with customers times products.  They travel to
+    their customer as one list per purchase and are only told apart there.
     """
     star = Star.of(spark, source)
-    lines = star.order_items.where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
+    ensure_checkpoint_dir(spark)
+    lines = (star.order_items.where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
+             .select("order_id", "product_id").distinct().checkpoint())
     bought = (lines.join(star.orders.select("order_id", "customer_id"), "order_id")
               .where(F.col("customer_id").isNotNull())
               .select("customer_id", F.col("product_id").alias("src")).distinct())
-    scores = (bought.join(related_products(lines, neighbours, shrink), "src").groupBy("customer_id", "dst")
-              .agg(F.sum("closeness").alias("score")))
-    owned = bought.select("customer_id", F.col("src").alias("dst"))
-    fresh = scores.join(owned, ["customer_id", "dst"], "left_anti")
+    related = related_products(lines, neighbours, shrink).groupBy("src").agg(
+        F.collect_list(F.struct("dst", "closeness")).alias("related"))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), lines.count() * neighbours // CANDIDATES + 1)
+    # A product that the customer owns stands among the candidates without a closeness.
+    own = F.array(F.struct(F.col("src").alias("dst"), F.lit(None).cast("double").alias("closeness")))
+    found = (bought.join(related, "src", "left").repartition(tasks, "customer_id")
+             .select("customer_id", F.inline(F.concat(own, F.coalesce("related", F.array())))))
+    scores = (found.groupBy("customer_id", "dst")
+              .agg(F.sum("closeness").alias("score"), F.count_if(F.col("closeness").isNull()).alias("owned"))
+              .where(F.col("owned") == 0))
     w = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc("dst"))
-    ranked = fresh.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+    ranked = scores.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
     return ranked.select("customer_id", "rank", F.col("dst").alias("product_id"), "score")
 
 

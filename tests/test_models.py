@@ -123,6 +123,12 @@ def test_recommendations_brute_force(spark):
     assert all(abs(want[r["customer_id"], r["rank"]][1][r["product_id"]] - r["score"]) < 1e-9 for r in rows)
 
 
+def test_candidates_are_told_apart_where_their_customer_is(spark, capsys):
+    models.product_recommendations(spark, data_dir("sf0.001")).explain()
+    after_candidates = capsys.readouterr().out.split("Generate")[0]
+    assert "Window" in after_candidates and "Exchange" not in after_candidates
+
+
 def test_kmeans_segments_every_buyer(spark):
     source = data_dir("sf0.001")
     seg = models.customer_segments_kmeans(spark, source, k=3)
