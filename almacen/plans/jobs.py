@@ -108,6 +108,9 @@ class StoredStar(Star):
         self.only_lines = only_lines
         self.calendar = (CALENDAR_START, CALENDAR_END)
 
+    def store_orders(self) -> None:
+        """Nothing to do: the curated orders are a stored table."""
+
     @property
     def customers(self):
         return self.layers.silver.read("customers")

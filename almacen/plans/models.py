@@ -33,6 +33,7 @@ def customer_features(star: Star, reference_date: str = "2026-12-01") -> DataFra
 
     Stored once, for training reads the features many times.
     """
+    star.store_orders()
     buyers = star.orders.where(F.col("customer_id").isNotNull() & F.col("fecha_pedido").isNotNull())
     canal = normalize_channel(F.col("canal_venta"))
     rf = buyers.groupBy("customer_id").agg(

@@ -27,6 +27,7 @@ from almacen.operators.quality import violation_counts
 from almacen.plans import curated
 from almacen.plans.model import (CALENDAR_END, CALENDAR_START, CUSTOMERS, DIM_PRODUCT_RULES,
                                  FACT_RULES, ORDER_ITEMS, ORDERS, PRODUCTS)
+from almacen.session import ensure_checkpoint_dir
 from almacen.sources.landed import Landed
 
 FACT_COLUMNS = ["order_item_id", "order_id", "customer_key", "product_key", "date_key",
@@ -87,6 +88,11 @@ class Star:
         """``source`` itself if it is a star, such as a stored one; else the star of that source."""
         return source if isinstance(source, Star) else cls(spark, source)
 
+    def store_orders(self) -> None:
+        """Curate the orders once for all that read them through this star."""
+        ensure_checkpoint_dir(self.spark)
+        self.orders = self.orders.checkpoint()
+
     # silver ---------------------------------------------------------------
     @cached_property
     def customers(self) -> DataFrame:

@@ -129,6 +129,12 @@ def test_candidates_are_told_apart_where_their_customer_is(spark, capsys):
     assert "Window" in after_candidates and "Exchange" not in after_candidates
 
 
+def test_features_read_the_curated_orders_once(spark):
+    star = models.Star(spark, data_dir("sf0.001"))
+    models.customer_features(star)
+    assert not any("landed_orders" in path for path in star.orders.inputFiles())
+
+
 def test_kmeans_segments_every_buyer(spark):
     source = data_dir("sf0.001")
     seg = models.customer_segments_kmeans(spark, source, k=3)
