@@ -6,6 +6,9 @@ batch jobs, the streaming merge and the reports all run the same plan.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,16 +49,27 @@ def checked(feed: Feed, raw: DataFrame, curation_rules: bool = True) -> DataFram
     rules = list(feed.rules) + (list(feed.extra_rules) if curation_rules else [])
     conv = names_where({f"conversion:{f.name}": F.array_contains("bad_columns", f.name) for f in feed.fields})
     out = t.withColumn("reasons", F.concat(failed_rules(rules), conv))
-    # Evaluate the conversions once: a filter on ``reasons`` cannot be pushed
-    # below a generator, so it reads the computed values instead of
-    # re-evaluating every conversion inside the filter.
-    return out.select(F.inline(F.array(F.struct(*[F.col(c) for c in out.columns]))))
+    return _evaluated(out)
+
+
+def _evaluated(rows: DataFrame) -> DataFrame:
+    """``rows`` with every column evaluated once.
+
+    A later filter cannot be pushed below a generator, so it reads the computed
+    values instead of repeating every conversion inside the filter.
+    """
+    return rows.select(F.inline(F.array(F.struct(*[F.col(c) for c in rows.columns]))))
 
 
 def accepted(feed: Feed, raw: DataFrame) -> DataFrame:
-    """Rows that convert cleanly and pass every curation rule."""
-    return (checked(feed, raw).where(F.size("reasons") == 0)
-            .select(*stored_columns(feed)))
+    """Rows that convert cleanly and pass every curation rule.
+
+    These are the rows of ``checked`` without ``reasons``; the raw values are
+    not carried along and no reason is put into words.
+    """
+    passes = reduce(and_, [r.passes() for r in (*feed.rules, *feed.extra_rules)], F.size("bad_columns") == 0)
+    rows = typed(feed, raw).select(*stored_columns(feed), passes.alias("accepted"))
+    return _evaluated(rows).where("accepted").drop("accepted")
 
 
 def quarantine(feed: Feed, raw: DataFrame) -> DataFrame:
